@@ -122,3 +122,112 @@ def friend_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of every user over the directed friend graph."""
     session.shared_root(spark)
     return G.pagerank(_friend_edges(spark, tables_dir))
+
+
+# DuckDB statements of what the friend queries return, over views named as
+# the tables; tests compare each query with its statement.
+_FRIEND_TABLE = """friend_table AS (
+    SELECT row_key, family, qualifier, arg_max(value, cell_ts) AS value
+    FROM friend_cells GROUP BY row_key, family, qualifier)"""
+_DELETES = """deletes AS (
+    SELECT DISTINCT row_key, family, qualifier FROM friend_mutations WHERE op = 'delete')"""
+_LINKS = """links AS (
+    SELECT DISTINCT row_key AS src, qualifier AS dst FROM friend_table WHERE family = 'friends')"""
+
+FRIEND_TABLE_BUILD_SQL = f"WITH {_FRIEND_TABLE} SELECT * FROM friend_table"
+
+CELLS_PUT_SQL = f"""
+WITH {_FRIEND_TABLE},
+puts AS (SELECT row_key, family, qualifier, arg_max(value, seq) AS value
+         FROM friend_mutations WHERE op = 'put' GROUP BY row_key, family, qualifier)
+SELECT t.* FROM friend_table t
+WHERE NOT EXISTS (SELECT 1 FROM puts p WHERE p.row_key = t.row_key AND p.family = t.family
+                  AND p.qualifier = t.qualifier)
+UNION ALL SELECT * FROM puts
+"""
+
+CELLS_EXISTS_SQL = f"""
+WITH {_FRIEND_TABLE}, {_DELETES}
+SELECT d.row_key, d.family, d.qualifier,
+       EXISTS (SELECT 1 FROM friend_table t WHERE t.row_key = d.row_key AND t.family = d.family
+               AND t.qualifier = d.qualifier) AS "exists"
+FROM deletes d
+"""
+
+CELLS_DELETE_SQL = f"""
+WITH {_FRIEND_TABLE}, {_DELETES}
+SELECT t.* FROM friend_table t
+WHERE NOT EXISTS (SELECT 1 FROM deletes d WHERE d.row_key = t.row_key AND d.family = t.family
+                  AND d.qualifier = t.qualifier)
+"""
+
+EDGES_MIRROR_DELETES_SQL = f"""
+WITH {_FRIEND_TABLE}, {_DELETES},
+reverse AS (SELECT qualifier AS row_key, family, row_key AS qualifier FROM deletes
+            EXCEPT SELECT * FROM deletes)
+SELECT t.* FROM friend_table t JOIN reverse r
+  ON r.row_key = t.row_key AND r.family = t.family AND r.qualifier = t.qualifier
+"""
+
+EDGES_UNFRIEND_SQL = f"""
+WITH {_FRIEND_TABLE}, {_DELETES},
+both_ways AS (SELECT * FROM deletes
+              UNION SELECT qualifier, family, row_key FROM deletes)
+SELECT t.* FROM friend_table t
+WHERE NOT EXISTS (SELECT 1 FROM both_ways b WHERE b.row_key = t.row_key AND b.family = t.family
+                  AND b.qualifier = t.qualifier)
+"""
+
+FRIEND_MUTATIONS_APPLY_SQL = f"""
+WITH {_FRIEND_TABLE},
+m AS (SELECT DISTINCT seq, op, row_key, family, qualifier, value FROM friend_mutations),
+changes AS (SELECT seq, op, row_key, family, qualifier, value FROM m
+            UNION ALL
+            SELECT seq, op, qualifier, family, row_key, value FROM m WHERE op = 'delete'),
+winners AS (SELECT row_key, family, qualifier, arg_max({{'op': op, 'value': value}}, seq) AS w
+            FROM changes GROUP BY row_key, family, qualifier)
+SELECT t.* FROM friend_table t
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.row_key = t.row_key AND w.family = t.family
+                  AND w.qualifier = t.qualifier)
+UNION ALL
+SELECT row_key, family, qualifier, w.value FROM winners WHERE w.op = 'put'
+"""
+
+FRIEND_ONE_WAY_EDGES_SQL = f"""
+WITH {_FRIEND_TABLE}, {_LINKS}
+SELECT src AS row_key, dst AS qualifier FROM links l
+WHERE NOT EXISTS (SELECT 1 FROM links r WHERE r.src = l.dst AND r.dst = l.src)
+"""
+
+FRIEND_DEGREE_SQL = f"""
+WITH {_FRIEND_TABLE}, {_LINKS},
+nodes AS (SELECT src AS uid FROM links UNION SELECT dst FROM links)
+SELECT n.uid,
+       (SELECT count(*) FROM links l WHERE l.src = n.uid) AS out_degree,
+       (SELECT count(*) FROM links l WHERE l.dst = n.uid) AS in_degree,
+       (SELECT count(*) FROM links l JOIN links r ON r.src = l.dst AND r.dst = l.src
+        WHERE l.src = n.uid) AS mutual
+FROM nodes n
+"""
+
+FRIEND_MUTUAL_COUNTS_SQL = f"""
+WITH {_FRIEND_TABLE}, {_LINKS}
+SELECT l.src AS row_key, l.dst AS qualifier,
+       (SELECT count(DISTINCT a.dst) FROM links a JOIN links b ON b.dst = a.dst
+        WHERE a.src = l.src AND b.src = l.dst AND a.dst <> l.src AND a.dst <> l.dst) AS common
+FROM links l
+"""
+
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH {_FRIEND_TABLE}, {_LINKS},
+scores AS (
+    SELECT ab.src AS a, bc.dst AS c, count(DISTINCT ab.dst) AS score
+    FROM links ab JOIN links bc ON bc.src = ab.dst
+    WHERE bc.dst <> ab.src
+      AND NOT EXISTS (SELECT 1 FROM links k WHERE k.src = ab.src AND k.dst = bc.dst)
+    GROUP BY ab.src, bc.dst),
+ranked AS (
+    SELECT a, c, score, row_number() OVER (PARTITION BY a ORDER BY score DESC, c ASC) AS rank
+    FROM scores)
+SELECT a AS row_key, c AS candidate, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
+"""

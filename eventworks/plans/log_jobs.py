@@ -237,3 +237,9 @@ def log_ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = spark.read.schema(RAW_EVENT_SCHEMA).parquet(table_path(tables_dir, "app_logs"))
     clean_dir, _ = land_daily(events, root)
     return read_landed(spark, clean_dir)
+
+
+# DuckDB statement of the duplicate-line report (for tests).
+LOG_DUPLICATE_LINES_SQL = """
+SELECT body, count(*) AS copies FROM app_logs GROUP BY body HAVING count(*) > 1
+"""

@@ -88,10 +88,21 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet dataset read as a stream: every file that lands is new input.
 
-    ``path`` may be a folder that receives new files, or a single Parquet file,
-    which then arrives as one batch.
+    ``path`` may be a folder that receives new files, or a single Parquet file
+    (streamed through its folder with a name filter), which then arrives as
+    one batch.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
