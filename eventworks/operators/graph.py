@@ -166,7 +166,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
         "src", "dst", (F.lit(damping) / F.col("deg")).alias("w")).repartition("src"))
     base = 1.0 / n
     teleport = nodes.select("uid", F.lit(base).alias("y"))
-    y = save(teleport)
+    # Start at the fixed point's mean level, 1 / (N (1 - d)), not at 1/N.
+    y = save(nodes.select("uid", F.lit(base / (1.0 - damping)).alias("y")))
     prev = y
     for _ in range(max_rounds):
         for _ in range(block):

@@ -59,18 +59,22 @@ def dedup(spark: SparkSession, source: str, out: str, checkpoint: str, delay: st
     """Drop redelivered records across batches by producer id and sequence.
 
     A record is a redelivery when its (topic, partition, producer_id,
-    sequence) was seen within ``delay`` of event time; ids older than the
-    watermark are forgotten, which bounds the state. Records without ids are
-    keyed by their own offset, so only exact redeliveries of them drop.
+    sequence) was already seen less than ``delay`` ago. Ids are remembered
+    by arrival time (the micro-batch time), not by the records' own
+    timestamps: the state still forgets every id after ``delay``, but a
+    record whose timestamp is old, or that arrives in an unexpected order, is
+    never dropped as late. Records without ids are keyed by their own offset,
+    so only exact redeliveries of them drop.
     """
     m = stream_table(spark, source, MESSAGE_SCHEMA, max_files_per_trigger)
     has_ids = F.col("producer_id").isNotNull() & F.col("sequence").isNotNull()
     keyed = (m.withColumn("_pid", F.when(has_ids, F.col("producer_id")))
              .withColumn("_seq", F.when(has_ids, F.col("sequence")))
-             .withColumn("_own", F.when(~has_ids, F.col("offset"))))
-    kept = (keyed.withWatermark("timestamp", delay)
+             .withColumn("_own", F.when(~has_ids, F.col("offset")))
+             .withColumn("_seen", F.current_timestamp()))
+    kept = (keyed.withWatermark("_seen", delay)
             .dropDuplicatesWithinWatermark(["topic", "partition", "_pid", "_seq", "_own"])
-            .drop("_pid", "_seq", "_own"))
+            .drop("_pid", "_seq", "_own", "_seen"))
     w = kept.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     runner.run_available(w, out)
 
