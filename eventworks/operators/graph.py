@@ -86,23 +86,69 @@ def common_friend_counts(edges: DataFrame) -> DataFrame:
                     F.coalesce("common", F.lit(0)).cast("bigint").alias("common")))
 
 
-def suggestions(edges: DataFrame, top: int = 10) -> DataFrame:
+def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000) -> DataFrame:
     """Top ``top`` friend-of-friend candidates per user by shared friends.
 
     Candidate c for user a: c != a, no link a->c, and links a->b->c for at
-    least one b; score = number of such b. Two-hop paths are counted with a
-    join on the middle user followed by a map-side partial count per (a, c),
-    so paths are never gathered per user. Ranking keeps the best ``top`` per
-    user with a window limit (ties by candidate, code-point order).
+    least one b; score = number of such b. Ranked by score, then c in
+    code-point order. Exact.
+
+    Two-hop paths through a middle user b number in(b) * out(b), which is
+    quadratic for popular users. Middle users with more than ``hub_paths``
+    such paths are hubs and are never expanded per follower:
+
+    - Light paths (middle user not a hub) are joined and counted with a
+      map-side partial count per (a, c).
+    - A light candidate's full score adds the hubs among a's friends that
+      link to c, found by probing (hub, c) links.
+    - Candidates reached only through hubs depend only on a's set of hubs:
+      for each distinct hub set, its reach is ranked once by (hubs linking to
+      c desc, c asc). User a needs only the first ``top`` + |excluded| entries
+      of that ranking (excluded: a, a's friends, a's light candidates), taken
+      by exact position, so the work per user is linear in its own degree.
     """
-    first = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    second = edges.select(F.col("src").alias("b"), F.col("dst").alias("c")).where(F.col("b") != F.col("c"))
-    paths = first.join(second, "b").where(F.col("a") != F.col("c"))
-    scores = paths.groupBy("a", "c").agg(F.count(F.lit(1)).alias("score"))
-    known = edges.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-    fresh = scores.join(known, ["a", "c"], "left_anti")
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    ind = e.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("n_in"))
+    outd = e.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("n_out"))
+    hubs = (ind.join(outd, "b").where(F.col("n_in") * F.col("n_out") > hub_paths)
+            .select("b", F.lit(True).alias("hub")))
+    first = (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+             .join(hubs, "b", "left").withColumn("hub", F.coalesce(F.col("hub"), F.lit(False))))
+    second = e.select(F.col("src").alias("b"), F.col("dst").alias("c"))
+    known = e.select(F.col("src").alias("a"), F.col("dst").alias("c"))
+
+    light = (first.where(~F.col("hub")).select("a", "b").join(second, "b")
+             .where(F.col("a") != F.col("c"))
+             .groupBy("a", "c").agg(F.count(F.lit(1)).alias("light"))
+             .join(known, ["a", "c"], "left_anti"))
+    my_hubs = first.where(F.col("hub")).select("a", F.col("b").alias("h"))
+    hub_links = e.select(F.col("src").alias("h"), F.col("dst").alias("c"))
+    via_hubs = (light.select("a", "c").join(my_hubs, "a").join(hub_links, ["h", "c"], "left_semi")
+                .groupBy("a", "c").agg(F.count(F.lit(1)).alias("heavy")))
+    light_scored = (light.join(via_hubs, ["a", "c"], "left")
+                    .select("a", "c", (F.col("light") + F.coalesce(F.col("heavy"), F.lit(0))).alias("score")))
+
+    hub_sets = my_hubs.groupBy("a").agg(F.sort_array(F.collect_list("h")).alias("hset"))
+    reach = (hub_sets.select("hset").distinct()
+             .select("hset", F.explode("hset").alias("h"))
+             .join(hub_links, "h").where(F.col("c") != F.col("h"))
+             .groupBy("hset", "c").agg(F.count(F.lit(1)).alias("score")))
+    ranked_reach = reach.withColumn(
+        "pos", F.row_number().over(Window.partitionBy("hset").orderBy(F.desc("score"), F.asc("c"))) - 1)
+    out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("n_friends"))
+    n_light = light.groupBy("a").agg(F.count(F.lit(1)).alias("n_light"))
+    needed = (hub_sets.join(out_deg, "a", "left").join(n_light, "a", "left")
+              .select("a", "hset", (F.lit(top + 1) + F.coalesce(F.col("n_friends"), F.lit(0))
+                                    + F.coalesce(F.col("n_light"), F.lit(0))).alias("n")))
+    wanted = needed.select("a", "hset", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
+    hub_only = (wanted.join(ranked_reach, ["hset", "pos"]).select("a", "c", "score")
+                .where(F.col("a") != F.col("c"))
+                .join(known, ["a", "c"], "left_anti")
+                .join(light.select("a", "c"), ["a", "c"], "left_anti"))
+
+    scored = light_scored.unionByName(hub_only)
     w = Window.partitionBy("a").orderBy(F.desc("score"), F.asc("c"))
-    ranked = fresh.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
     return ranked.select(
         F.col("a").alias("row_key"), F.col("c").alias("candidate"),
         F.col("score").cast("bigint").alias("score"), F.col("rank").cast("int").alias("rank"))

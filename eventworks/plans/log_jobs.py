@@ -15,7 +15,7 @@ from eventworks import session
 from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
 from eventworks.operators.chain import transform_chain as run_chain
-from eventworks.sources.tables import RAW_EVENT_SCHEMA, read_raw_events, read_table, table_path
+from eventworks.sources.tables import RAW_EVENT_SCHEMA, read_raw_events, read_table, spread, table_path
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,10 +203,14 @@ def land_daily(events: DataFrame, root: str) -> tuple[str, str]:
     replaces that day's folders and leaves other days alone. Returns the
     (clean, quarantine) folder paths.
     """
+    # No shuffle when the input is already split: each scan task writes the
+    # days it holds, so a busy day is spread over many tasks. An input in too
+    # few pieces is range-spread on (first token, line hash) before parsing:
+    # each task then parses its share and writes a contiguous run of days,
+    # and the hash still splits a hot day.
+    events = spread(events, by=[L.token(F.col("body"), L.LOGTIME_TOKEN), F.xxhash64("body")])
     out = ops.log_outcomes(events).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
-    # No shuffle before the write: each scan task writes the days it holds,
-    # so one busy day is spread over many tasks instead of landing on one.
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("outcome", "logtime").parquet(root))
     return f"{root}/outcome=kept", f"{root}/outcome=rejected"
@@ -234,7 +238,7 @@ def log_ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the clean table read back after the write.
     """
     root = session.new_folder(spark, "log_ingest_daily")
-    events = spark.read.schema(RAW_EVENT_SCHEMA).parquet(table_path(tables_dir, "app_logs"))
+    events = read_raw_events(spark, table_path(tables_dir, "app_logs"), spread_scan=False)
     clean_dir, _ = land_daily(events, root)
     return read_landed(spark, clean_dir)
 
@@ -243,3 +247,13 @@ def log_ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 LOG_DUPLICATE_LINES_SQL = """
 SELECT body, count(*) AS copies FROM app_logs GROUP BY body HAVING count(*) > 1
 """
+
+
+def log_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw collector events (body text and headers) read with a declared schema."""
+    return raw_events(spark, tables_dir)
+
+
+def log_write_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land clean events one folder per log day and read them back."""
+    return log_ingest_daily(spark, tables_dir)

@@ -46,17 +46,24 @@ MUTATION_SCHEMA = T.StructType([
 ])
 
 
-def spread(df: DataFrame) -> DataFrame:
+def under_partitioned(df: DataFrame) -> bool:
+    """True when ``df`` has fewer partitions than the cluster has cores."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, by: list | None = None) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     Large inputs arrive as many files and row groups and are left alone. A
     table stored as one big row group would otherwise be parsed by a single
-    task; a round-robin spread costs one shuffle and lets every core work.
+    task; a spread costs one shuffle and lets every core work. Round robin by
+    default; with ``by``, a range spread on those columns, so that each task
+    holds a contiguous range of them (for partitioned writes).
     """
+    if not under_partitioned(df):
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartitionByRange(cores, *by) if by else df.repartition(cores)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -69,7 +76,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool =
     return spread(df) if spread_scan else df
 
 
-def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet", spread_scan: bool = True) -> DataFrame:
     """Raw collector events as ``body STRING, headers MAP<STRING,STRING>``.
 
     ``fmt='parquet'`` reads a table of events with a declared schema;
@@ -81,7 +88,8 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
             F.col("value").alias("body"),
             F.create_map().cast("map<string,string>").alias("headers"),
         )
-    return spread(spark.read.schema(RAW_EVENT_SCHEMA).parquet(path))
+    df = spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
+    return spread(df) if spread_scan else df
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,

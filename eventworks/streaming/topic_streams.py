@@ -118,32 +118,46 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
     recomputes the same next batch, replacing any half-written copy, so no
     record is lost or written twice. Returns the number of committed batches.
 
+    The records still pending when the run starts are persisted once (and
+    recomputed from the scan if an executor is lost), so each batch is a
+    top-``max_records`` selection, not a new scan. Positions have one row per
+    log partition.
+
     This loop serves stores without a streaming offset source. On Kafka, the
     same job is a stream with ``startingOffsets`` from the saved positions,
     ``maxOffsetsPerTrigger`` and a checkpoint.
     """
+    from pyspark import StorageLevel
+
     pos_root, batch_root = f"{root}/positions", f"{root}/batches"
-    source = T.select_topics(msgs, names=[topic]).select("topic", "partition", "offset", "value")
     n = runner.latest_version(spark, pos_root)
     if n is None:
         start = T.resume_starts(msgs, offsets, group, [topic], reset)
         runner.write_version(start, pos_root, 0)
         n = 0
+    first = spark.read.schema(POSITION_SCHEMA).parquet(runner.version_path(pos_root, n))
+    pending = (T.select_topics(msgs, names=[topic]).select("topic", "partition", "offset", "value")
+               .join(first, T.P).where(F.col("offset") >= F.col("start")).drop("start")
+               .persist(StorageLevel.MEMORY_AND_DISK))
     done = 0
-    while stop_after is None or done < stop_after:
-        pos = spark.read.schema(POSITION_SCHEMA).parquet(runner.version_path(pos_root, n))
-        pending = source.join(pos, T.P).where(F.col("offset") >= F.col("start")).drop("start")
-        batch = pending.orderBy("offset", "partition").limit(max_records)
-        runner.write_version(batch, batch_root, n + 1)
-        written = spark.read.schema(BATCH_SCHEMA).parquet(runner.version_path(batch_root, n + 1))
-        if written.limit(1).count() == 0:
-            break
-        moved = written.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next"))
-        new_pos = pos.join(moved, T.P, "left").select(
-            *T.P, F.coalesce(F.col("_next"), F.col("start")).alias("start"))
-        runner.write_version(new_pos, pos_root, n + 1)
-        n += 1
-        done += 1
+    try:
+        while stop_after is None or done < stop_after:
+            pos = spark.read.schema(POSITION_SCHEMA).parquet(runner.version_path(pos_root, n))
+            left = pending.join(pos, T.P).where(F.col("offset") >= F.col("start")).drop("start")
+            batch = left.orderBy("offset", "partition").limit(max_records)
+            runner.write_version(batch, batch_root, n + 1)
+            written = spark.read.schema(BATCH_SCHEMA).parquet(runner.version_path(batch_root, n + 1))
+            moved = written.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next")).collect()
+            if not moved:
+                break
+            nxt = {(r["topic"], r["partition"]): r["_next"] for r in moved}
+            rows = [(r["topic"], r["partition"], nxt.get((r["topic"], r["partition"]), r["start"]))
+                    for r in pos.collect()]
+            runner.write_version(spark.createDataFrame(rows, POSITION_SCHEMA), pos_root, n + 1)
+            n += 1
+            done += 1
+    finally:
+        pending.unpersist()
     return n
 
 

@@ -158,3 +158,11 @@ def test_stream_apply_with_replay_equals_batch(spark, sf001, scratch):
     friend_stream.apply_stream(spark, src, state, ckpt, max_files_per_trigger=1)
     got = friend_stream.current_table(spark, FJ.friend_table(spark, sf001), state)
     assert bag(got) == bag(FJ.friend_mutations_apply(spark, sf001, os.path.join(scratch, "batch")))
+
+
+@pytest.mark.parametrize("hub_paths", [0, 50, 10 ** 12])
+def test_suggestions_exact_with_hubs(spark, sf001, hub_paths):
+    from tests.oracle import duck_rows, spark_rows
+    e = _edges(spark, sf001)
+    got = spark_rows(G.suggestions(e, top=10, hub_paths=hub_paths))
+    assert got == duck_rows(sf001, FJ.FRIEND_SUGGESTIONS_SQL)
