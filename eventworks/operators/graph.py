@@ -188,7 +188,7 @@ def connected_components(edges: DataFrame, checkpoint=None) -> DataFrame:
             return labels.select("uid", F.col("label").alias("component"))
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-3,
              block: int = 10, max_rounds: int = 1000, checkpoint=None) -> DataFrame:
     """PageRank with uniform teleport; dangling users spread rank uniformly.
 
@@ -199,9 +199,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-4,
     ignored. A step is one join of the link weights with the current values
     (links are pre-partitioned by source) and one aggregate by destination.
     Iterates in blocks of ``block`` steps, checkpointing each block, until
-    the largest relative change over a block is below ``tol``. With steps
-    shrinking by ``d`` the error left is below ``1.5 * tol`` for a block of
-    ten, well inside a 0.1% tolerance.
+    the largest relative change over a block is below ``tol``. A block of
+    ten steps shrinks the error by at least ``d ** 10`` (about 0.2), so the
+    error left is about a quarter of the last block's change: under 0.03%
+    for the default, inside a 0.1% tolerance.
     """
     save = checkpoint or (lambda df: df.checkpoint(eager=True))
     links = edges.where(F.col("src") != F.col("dst"))

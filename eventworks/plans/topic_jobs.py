@@ -7,7 +7,7 @@ Inputs: ``topic_messages`` (the logs), ``txn_status``, ``consumer_offsets``,
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,17 +91,22 @@ def txn_outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("txn_id").alias("txns"), F.count(F.lit(1)).alias("records"))
 
 
-def _compaction_lag_ms(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
-    c = _table(spark, tables_dir, "topic_configs").where(F.col("topic") == topic)
-    return c.select("topic", F.coalesce(F.col("min_compaction_lag_ms"), F.lit(0)).alias("_lag"))
+def compaction_lag_ms(spark: SparkSession, tables_dir: str, topic: str) -> int:
+    """The topic's minimum compaction lag (0 when unset); one config row."""
+    row = (_table(spark, tables_dir, "topic_configs").where(F.col("topic") == topic)
+           .select("min_compaction_lag_ms").first())
+    return int(row[0]) if row is not None and row[0] is not None else 0
 
 
 def topic_compact(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Identities kept by compacting the profile topic at ``as_of``."""
+    """Identities kept by compacting the profile topic at ``as_of``.
+
+    The lag is read first so the spared-records cutoff is a literal: the
+    timestamp filter then reaches the Parquet scan and skips old row groups.
+    """
     m = T.select_topics(messages(spark, tables_dir), names=[PROFILE_TOPIC])
-    m = m.join(_compaction_lag_ms(spark, tables_dir, PROFILE_TOPIC), "topic", "left")
-    spare = F.timestamp_add("MILLISECOND", -F.coalesce(F.col("_lag"), F.lit(0)), _ts(as_of))
-    return T.compact_ids(m, spare)
+    lag = compaction_lag_ms(spark, tables_dir, PROFILE_TOPIC)
+    return T.compact_ids(m, _ts(as_of - timedelta(milliseconds=lag)))
 
 
 def topic_retain_time(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -157,16 +162,17 @@ def topic_housekeeping(spark: SparkSession, tables_dir: str, as_of: datetime = A
 
 
 def topic_replay_ordered(spark: SparkSession, tables_dir: str, topic: str = RAW_TOPIC) -> DataFrame:
-    """The topic's records with each partition in ascending offset order.
+    """The topic's records with each partition emitted by one task in offset order.
 
-    Records are range-partitioned on (partition, offset) and sorted inside
-    each task, so every log partition is emitted by consecutive tasks in
-    offset order; a large partition spans several tasks instead of one.
+    Records are hash-partitioned on (topic, partition), so every log
+    partition is written by exactly one task (as one consumer owns a
+    partition), then sorted by (partition, offset) inside each task. Several
+    small log partitions may share a task; none is split.
     """
     m = T.select_topics(messages(spark, tables_dir), names=[topic])
     return (m.select("topic", "partition", "offset", "key", "value")
-            .repartitionByRange("partition", "offset")
-            .sortWithinPartitions("partition", "offset"))
+            .repartition("topic", "partition")
+            .sortWithinPartitions("topic", "partition", "offset"))
 
 
 def topic_next_batch(spark: SparkSession, tables_dir: str, n: int = 1000, topic: str = RAW_TOPIC) -> DataFrame:

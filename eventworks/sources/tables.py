@@ -104,8 +104,11 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
+        # One file is one batch read by one task: spread it round robin so
+        # that every core parses its share, as ``spread`` does for batch scans.
         parent, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(parent)
+        stream = reader.option("pathGlobFilter", name).parquet(parent)
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

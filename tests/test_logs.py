@@ -175,3 +175,18 @@ def test_transform_chain_reports_counts(spark, sf001):
     assert n == ops.log_clean(events).count()
     with pytest.raises(RuntimeError):
         transform_chain(events, [("broken", lambda d: d.select("no_such_column"))])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payload_typed_fields(spark, data_root, folder):
+    events = J.raw_events(spark, os.path.join(data_root, folder))
+    typed = ops.log_payload_typed(events)
+    assert typed.count() == ops.log_clean(events).count()
+    want = Counter()
+    for r in events.select("body").collect():
+        reason, logtime, payload, ms = B.classify(r["body"])
+        if reason is None:
+            want[(logtime, ms, B.attr_text(payload, "uid"), B.attr_text(payload, "area"),
+                  B.attr_text(payload, "channel"))] += 1
+    got = Counter((r["logtime"], r["time_ms"], r["uid"], r["area"], r["channel"]) for r in typed.collect())
+    assert got == want

@@ -255,3 +255,16 @@ def test_housekeeping_is_the_intersection_of_rules(spark, sf001, scratch):
         if keep:
             want.add(i)
     assert got == want
+
+
+def test_replay_one_writer_per_partition_in_offset_order(spark, sf001):
+    df = TJ.topic_replay_ordered(spark, sf001).withColumn("_task", F.spark_partition_id())
+    rows = df.collect()
+    owners = defaultdict(set)
+    seen = defaultdict(list)
+    for r in rows:
+        owners[(r["topic"], r["partition"])].add(r["_task"])
+        seen[(r["_task"], r["topic"], r["partition"])].append(r["offset"])
+    assert all(len(t) == 1 for t in owners.values())
+    assert all(offs == sorted(offs) for offs in seen.values())
+    assert len(rows) == TJ.messages(spark, sf001).where("topic = 'app_start_raw'").count()
