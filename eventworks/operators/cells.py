@@ -143,6 +143,26 @@ def apply_mutations(cells: DataFrame, mutations: DataFrame) -> DataFrame:
     return apply_winners(cells, latest_per_cell(mirrored_changes(mutations)))
 
 
+def overridden_changes(mutations: DataFrame) -> DataFrame:
+    """Changes that a later change to the same cell overrides.
+
+    Mirrored deletes count as changes of the reverse cell (``mirrored`` is
+    true for them). One row per losing change with the winning change's
+    ``seq`` and ``op``: a put undone by a later unfriend, a delete undone by
+    a later put, or a mirrored delete overtaken by a put of the reverse link.
+    """
+    m = mutations.select("seq", "op", *KEY, "value").distinct()
+    direct = m.withColumn("mirrored", F.lit(False))
+    mirror = m.where(F.col("op") == "delete").select(
+        "seq", "op", F.col("qualifier").alias("row_key"), "family",
+        F.col("row_key").alias("qualifier"), "value", F.lit(True).alias("mirrored"))
+    changes = direct.unionByName(mirror)
+    winners = latest_per_cell(changes.drop("mirrored")).select(
+        *KEY, F.col("seq").alias("winner_seq"), F.col("op").alias("winner_op"))
+    return (changes.join(winners, KEY).where(F.col("seq") < F.col("winner_seq"))
+            .select(*KEY, "seq", "op", "mirrored", "winner_seq", "winner_op"))
+
+
 def cells_to_rows(cells: DataFrame) -> DataFrame:
     """One wide row per (row_key, family): a qualifier-to-value map.
 

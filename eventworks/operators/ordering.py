@@ -63,3 +63,22 @@ def dense_index(df: DataFrame, out: str) -> DataFrame:
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     return (tagged.join(F.broadcast(starts), "_pid")
             .withColumn(out, F.col("_start") + local).drop("_pid", "_mid", "_start"))
+
+
+def next_in_group(df: DataFrame, groups: Sequence[str], order: str, out: str,
+                  width: int = DEFAULT_RANGE) -> DataFrame:
+    """Add ``out``: the next larger ``order`` value in the same group (null for the last).
+
+    Inside a range, a ``lead`` gives the next value; the last row of a range
+    takes the smallest value of the next non-empty range, found in a table
+    with one row per range.
+    """
+    groups = list(groups)
+    staged = df.withColumn("_rng", F.floor(F.col(order) / F.lit(width)).cast("bigint"))
+    firsts = staged.groupBy(*groups, "_rng").agg(F.min(order).alias("_first"))
+    by_range = Window.partitionBy(*groups).orderBy("_rng")
+    following = firsts.select(*groups, "_rng", F.lead("_first").over(by_range).alias("_next_range"))
+    inside = Window.partitionBy(*groups, "_rng").orderBy(order)
+    return (staged.join(following, [*groups, "_rng"])
+            .withColumn(out, F.coalesce(F.lead(order).over(inside), F.col("_next_range")))
+            .drop("_rng", "_next_range"))

@@ -33,6 +33,21 @@ def record_size(key: Column | None = None, value: Column | None = None) -> Colum
     return (F.coalesce(F.octet_length(k), F.lit(0)) + F.coalesce(F.octet_length(v), F.lit(0))).cast("bigint")
 
 
+def offset_gaps(msgs: DataFrame, width: int = ordering.DEFAULT_RANGE) -> DataFrame:
+    """Offset ranges missing inside each partition's [begin, end) span.
+
+    One row per gap: ``gap_start`` (first missing offset), ``gap_end``
+    (next offset present) and ``missing``. Transaction markers, deleted
+    retries and compaction all leave gaps; comparing them with what the
+    maintenance jobs removed tells expected holes from lost records.
+    """
+    ids = msgs.select(*IDS).distinct()
+    nxt = ordering.next_in_group(ids, P, "offset", "_next", width)
+    return (nxt.where(F.col("_next") > F.col("offset") + 1)
+            .select(*P, (F.col("offset") + 1).alias("gap_start"), F.col("_next").alias("gap_end"),
+                    (F.col("_next") - F.col("offset") - 1).alias("missing")))
+
+
 def select_topics(msgs: DataFrame, names: Sequence[str] | None = None,
                   pattern: str | None = None) -> DataFrame:
     """Records of topics named in ``names`` or whose whole name matches ``pattern``."""

@@ -77,6 +77,11 @@ def friend_mutations_apply(spark: SparkSession, tables_dir: str, path: str | Non
     return C.read_cell_table(spark, target)
 
 
+def friend_mutation_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed changes overridden by a later change to the same cell."""
+    return C.overridden_changes(mutations(spark, tables_dir))
+
+
 def cells_to_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One wide row per (user, family) with a qualifier-to-value map."""
     return C.cells_to_rows(friend_table(spark, tables_dir))
@@ -231,3 +236,15 @@ ranked AS (
     FROM scores)
 SELECT a AS row_key, c AS candidate, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
 """
+
+FRIEND_MUTATION_CONFLICTS_SQL = """
+WITH m AS (SELECT DISTINCT seq, op, row_key, family, qualifier, value FROM friend_mutations),
+changes AS (SELECT seq, op, row_key, family, qualifier, FALSE AS mirrored FROM m
+            UNION ALL
+            SELECT seq, op, qualifier, family, row_key, TRUE FROM m WHERE op = 'delete'),
+winners AS (SELECT row_key, family, qualifier, max(seq) AS winner_seq,
+                   arg_max(op, seq) AS winner_op FROM changes GROUP BY row_key, family, qualifier)
+SELECT c.row_key, c.family, c.qualifier, c.seq, c.op, c.mirrored, w.winner_seq, w.winner_op
+FROM changes c JOIN winners w USING (row_key, family, qualifier)
+WHERE c.seq < w.winner_seq
+"""

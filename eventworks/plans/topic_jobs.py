@@ -53,6 +53,11 @@ def topic_read_range(spark: SparkSession, tables_dir: str, last: int = 50) -> Da
         "topic", "partition", "offset", "key", "value", "timestamp")
 
 
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing offset ranges inside every log partition."""
+    return T.offset_gaps(messages(spark, tables_dir))
+
+
 def topic_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topics with data, their partitions and record counts."""
     return T.describe(messages(spark, tables_dir))
@@ -513,3 +518,11 @@ FROM per_key GROUP BY topic, "partition"
 """
 
 TOPIC_CONSUME_RESUME_SQL = f'WITH {_RESUME} SELECT topic, "partition", "offset", "value" FROM resumed'
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH n AS (SELECT topic, "partition", "offset",
+                  lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt
+           FROM (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages))
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt > "offset" + 1
+"""

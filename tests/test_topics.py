@@ -268,3 +268,15 @@ def test_replay_one_writer_per_partition_in_offset_order(spark, sf001):
     assert all(len(t) == 1 for t in owners.values())
     assert all(offs == sorted(offs) for offs in seen.values())
     assert len(rows) == TJ.messages(spark, sf001).where("topic = 'app_start_raw'").count()
+
+
+def test_offset_gaps_small_ranges(spark, msgs):
+    from eventworks.operators import ordering
+    rows = [("t", 0, o) for o in [0, 1, 2, 5, 6, 9, 30, 31]] + [("t", 1, o) for o in [3, 4]]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    for width in (2, 3, 1000):
+        nxt = {(r["partition"], r["offset"]): r["n"] for r in
+               ordering.next_in_group(df, ["topic", "partition"], "offset", "n", width).collect()}
+        assert nxt[(0, 2)] == 5 and nxt[(0, 9)] == 30 and nxt[(0, 31)] is None and nxt[(1, 3)] == 4
+    gaps = sorted((r["gap_start"], r["gap_end"], r["missing"]) for r in T.offset_gaps(df, width=4).collect())
+    assert gaps == [(3, 5, 2), (7, 9, 2), (10, 30, 20)]
