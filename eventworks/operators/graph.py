@@ -86,7 +86,7 @@ def common_friend_counts(edges: DataFrame) -> DataFrame:
                     F.coalesce("common", F.lit(0)).cast("bigint").alias("common")))
 
 
-def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000) -> DataFrame:
+def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000, checkpoint=None) -> DataFrame:
     """Top ``top`` friend-of-friend candidates per user by shared friends.
 
     Candidate c for user a: c != a, no link a->c, and links a->b->c for at
@@ -106,8 +106,13 @@ def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000) -> Da
       c desc, c asc). User a needs only the first ``top`` + |excluded| entries
       of that ranking (excluded: a, a's friends, a's light candidates), taken
       by exact position, so the work per user is linear in its own degree.
+
+    The link list and the light candidates are each used several times;
+    Spark reuses their shuffles within the one plan. ``checkpoint`` (for
+    example ``lambda df: df.checkpoint()``) materializes them instead.
     """
-    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    save = checkpoint or (lambda df: df)
+    e = save(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
     ind = e.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("n_in"))
     outd = e.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("n_out"))
     hubs = (ind.join(outd, "b").where(F.col("n_in") * F.col("n_out") > hub_paths)
@@ -117,10 +122,10 @@ def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000) -> Da
     second = e.select(F.col("src").alias("b"), F.col("dst").alias("c"))
     known = e.select(F.col("src").alias("a"), F.col("dst").alias("c"))
 
-    light = (first.where(~F.col("hub")).select("a", "b").join(second, "b")
-             .where(F.col("a") != F.col("c"))
-             .groupBy("a", "c").agg(F.count(F.lit(1)).alias("light"))
-             .join(known, ["a", "c"], "left_anti"))
+    light = save(first.where(~F.col("hub")).select("a", "b").join(second, "b")
+                 .where(F.col("a") != F.col("c"))
+                 .groupBy("a", "c").agg(F.count(F.lit(1)).alias("light"))
+                 .join(known, ["a", "c"], "left_anti"))
     my_hubs = first.where(F.col("hub")).select("a", F.col("b").alias("h"))
     hub_links = e.select(F.col("src").alias("h"), F.col("dst").alias("c"))
     via_hubs = (light.select("a", "c").join(my_hubs, "a").join(hub_links, ["h", "c"], "left_semi")
@@ -129,19 +134,21 @@ def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000) -> Da
                     .select("a", "c", (F.col("light") + F.coalesce(F.col("heavy"), F.lit(0))).alias("score")))
 
     hub_sets = my_hubs.groupBy("a").agg(F.sort_array(F.collect_list("h")).alias("hset"))
-    reach = (hub_sets.select("hset").distinct()
-             .select("hset", F.explode("hset").alias("h"))
+    set_ids = hub_sets.select("hset").distinct().withColumn(
+        "sid", F.dense_rank().over(Window.orderBy("hset")))
+    user_sets = hub_sets.join(set_ids, "hset").select("a", "sid")
+    reach = (set_ids.select("sid", F.explode("hset").alias("h"))
              .join(hub_links, "h").where(F.col("c") != F.col("h"))
-             .groupBy("hset", "c").agg(F.count(F.lit(1)).alias("score")))
+             .groupBy("sid", "c").agg(F.count(F.lit(1)).alias("score")))
     ranked_reach = reach.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("hset").orderBy(F.desc("score"), F.asc("c"))) - 1)
+        "pos", F.row_number().over(Window.partitionBy("sid").orderBy(F.desc("score"), F.asc("c"))) - 1)
     out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("n_friends"))
     n_light = light.groupBy("a").agg(F.count(F.lit(1)).alias("n_light"))
-    needed = (hub_sets.join(out_deg, "a", "left").join(n_light, "a", "left")
-              .select("a", "hset", (F.lit(top + 1) + F.coalesce(F.col("n_friends"), F.lit(0))
-                                    + F.coalesce(F.col("n_light"), F.lit(0))).alias("n")))
-    wanted = needed.select("a", "hset", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
-    hub_only = (wanted.join(ranked_reach, ["hset", "pos"]).select("a", "c", "score")
+    needed = (user_sets.join(out_deg, "a", "left").join(n_light, "a", "left")
+              .select("a", "sid", (F.lit(top + 1) + F.coalesce(F.col("n_friends"), F.lit(0))
+                                   + F.coalesce(F.col("n_light"), F.lit(0))).alias("n")))
+    wanted = needed.select("a", "sid", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
+    hub_only = (wanted.join(ranked_reach, ["sid", "pos"]).select("a", "c", "score")
                 .where(F.col("a") != F.col("c"))
                 .join(known, ["a", "c"], "left_anti")
                 .join(light.select("a", "c"), ["a", "c"], "left_anti"))
