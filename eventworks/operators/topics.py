@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventworks.functions import frames as FR
 from eventworks.operators import ordering
+from eventworks.operators.joins import left_join_nullable
 
 P = ["topic", "partition"]
 IDS = ["topic", "partition", "offset"]
@@ -108,9 +109,14 @@ def first_copies(msgs: DataFrame) -> DataFrame:
 
 
 def txn_state(msgs: DataFrame, txns: DataFrame) -> DataFrame:
-    """Add ``state``: ``none`` without txn_id, else its status, ``open`` when unlisted."""
+    """Add ``state``: ``none`` without txn_id, else its status, ``open`` when unlisted.
+
+    Most records carry no transaction id; they are spread, not sent to one
+    task, if the outcome table is too large to broadcast.
+    """
     t = txns.select("txn_id", F.col("status").alias("_status"))
-    return msgs.join(t, "txn_id", "left").withColumn(
+    joined = left_join_nullable(msgs, t, "txn_id", ["topic", "partition", "offset"])
+    return joined.withColumn(
         "state",
         F.when(F.col("txn_id").isNull(), F.lit("none"))
          .otherwise(F.coalesce(F.col("_status"), F.lit("open")))).drop("_status")

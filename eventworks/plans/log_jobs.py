@@ -15,6 +15,7 @@ from eventworks import session
 from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
 from eventworks.operators.chain import transform_chain as run_chain
+from eventworks.operators.joins import left_join_nullable
 from eventworks.sources.tables import RAW_EVENT_SCHEMA, read_raw_events, read_table, spread, table_path
 
 
@@ -136,13 +137,15 @@ def app_start_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A left join on uid. The hot uid is one key on the large side; adaptive
     execution splits that skewed partition across tasks, and broadcasts the
-    user table instead whenever its measured size allows.
+    user table instead whenever its measured size allows. Starts without a
+    uid are spread by a row id rather than sent to one task as null keys.
     """
-    starts = ops.valid_starts(raw_events(spark, tables_dir), ("uid",))
+    starts = ops.valid_starts(raw_events(spark, tables_dir), ("uid",)).withColumn(
+        "_row", F.monotonically_increasing_id())
     users = read_table(spark, tables_dir, "app_users").select(
         "uid", "user_id", "username", F.col("channel").alias("user_channel"))
-    return starts.join(users, "uid", "left").select(
-        "logtime", "time_ms", "uid", "user_id", "username", "user_channel")
+    joined = left_join_nullable(starts, users, "uid", ["_row"])
+    return joined.select("logtime", "time_ms", "uid", "user_id", "username", "user_channel")
 
 
 def transform_chain(spark: SparkSession, tables_dir: str) -> DataFrame:

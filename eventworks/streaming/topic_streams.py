@@ -139,21 +139,24 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
     pending = (T.select_topics(msgs, names=[topic]).select("topic", "partition", "offset", "value")
                .join(first, T.P).where(F.col("offset") >= F.col("start")).drop("start")
                .persist(StorageLevel.MEMORY_AND_DISK))
+    # Positions have one row per log partition; carry them between batches.
+    positions_now = {(r["topic"], r["partition"]): r["start"] for r in first.collect()}
     done = 0
     try:
         while stop_after is None or done < stop_after:
-            pos = spark.read.schema(POSITION_SCHEMA).parquet(runner.version_path(pos_root, n))
-            left = pending.join(pos, T.P).where(F.col("offset") >= F.col("start")).drop("start")
+            pos = spark.createDataFrame(
+                [(t, p, s) for (t, p), s in positions_now.items()], POSITION_SCHEMA)
+            left = pending.join(F.broadcast(pos), T.P).where(F.col("offset") >= F.col("start")).drop("start")
             batch = left.orderBy("offset", "partition").limit(max_records)
             runner.write_version(batch, batch_root, n + 1)
             written = spark.read.schema(BATCH_SCHEMA).parquet(runner.version_path(batch_root, n + 1))
             moved = written.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next")).collect()
             if not moved:
                 break
-            nxt = {(r["topic"], r["partition"]): r["_next"] for r in moved}
-            rows = [(r["topic"], r["partition"], nxt.get((r["topic"], r["partition"]), r["start"]))
-                    for r in pos.collect()]
-            runner.write_version(spark.createDataFrame(rows, POSITION_SCHEMA), pos_root, n + 1)
+            for r in moved:
+                positions_now[(r["topic"], r["partition"])] = r["_next"]
+            runner.write_version(spark.createDataFrame(
+                [(t, p, s) for (t, p), s in positions_now.items()], POSITION_SCHEMA), pos_root, n + 1)
             n += 1
             done += 1
     finally:

@@ -116,3 +116,20 @@ def test_fill_blank_cases(spark):
     df.createOrReplaceTempView("blank_cases")
     sql = {r["id"]: r["v"] for r in spark.sql("SELECT id, nvl_blank(x, 'Y') AS v FROM blank_cases").collect()}
     assert sql[1] == "Y" and sql[6] == " a " and sql[8] == "　" and sql[5] == "Y"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enriched_keeps_every_start(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    users = {r["uid"]: (r["user_id"], r["username"], r["channel"])
+             for r in spark.read.parquet(f"{d}/app_users.parquet").collect() if r["uid"] is not None}
+    want = Counter()
+    for r in J.raw_events(spark, d).select("body").collect():
+        reason, logtime, payload, ms = B.classify(r["body"])
+        if reason is None:
+            uid = B.attr_text(payload, "uid")
+            u = users.get(uid, (None, None, None)) if uid is not None else (None, None, None)
+            want[(logtime, ms, uid) + u] += 1
+    got = Counter((r["logtime"], r["time_ms"], r["uid"], r["user_id"], r["username"], r["user_channel"])
+                  for r in J.app_start_enriched(spark, d).collect())
+    assert got == want

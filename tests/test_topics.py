@@ -280,3 +280,11 @@ def test_offset_gaps_small_ranges(spark, msgs):
         assert nxt[(0, 2)] == 5 and nxt[(0, 9)] == 30 and nxt[(0, 31)] is None and nxt[(1, 3)] == 4
     gaps = sorted((r["gap_start"], r["gap_end"], r["missing"]) for r in T.offset_gaps(df, width=4).collect())
     assert gaps == [(3, 5, 2), (7, 9, 2), (10, 30, 20)]
+
+
+def test_left_join_nullable_matches_plain_join(spark):
+    from eventworks.operators.joins import left_join_nullable
+    left = spark.createDataFrame([(1, "a"), (2, None), (3, "b"), (4, None), (5, "zz")], "id int, k string")
+    right = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "k string, v int")
+    got = {(r["id"], r["k"], r["v"]) for r in left_join_nullable(left, right, "k", ["id"]).collect()}
+    assert got == {(1, "a", 10), (2, None, None), (3, "b", 20), (4, None, None), (5, "zz", None)}
