@@ -190,3 +190,15 @@ def test_payload_typed_fields(spark, data_root, folder):
                   B.attr_text(payload, "channel"))] += 1
     got = Counter((r["logtime"], r["time_ms"], r["uid"], r["area"], r["channel"]) for r in typed.collect())
     assert got == want
+
+
+def test_text_log_files(spark, scratch):
+    from eventworks.sources.tables import read_raw_events
+    path = os.path.join(scratch, "start.log")
+    bodies = [line(good()), line(good(), level="ERROR"), line(good('"7"'))]
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(bodies) + "\n")
+    events = read_raw_events(spark, path, fmt="text")
+    got = sorted((r["time_ms"], r["logtime"]) for r in ops.log_clean(events).collect())
+    assert got == [(7, "2020-08-20"), (1595266507583, "2020-08-20")]
+    assert [r["reason"] for r in ops.log_rejects(events).collect()] == ["no_payload"]
