@@ -16,7 +16,7 @@ from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
 from eventworks.operators.chain import transform_chain as run_chain
 from eventworks.operators.joins import left_join_nullable
-from eventworks.sources.tables import RAW_EVENT_SCHEMA, read_raw_events, read_table, spread, table_path
+from eventworks.sources.tables import read_raw_events, read_table, spread, table_path
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:

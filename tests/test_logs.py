@@ -4,7 +4,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
 from eventworks.plans import log_jobs as J
 from eventworks.sources.tables import RAW_EVENT_SCHEMA, table_path
