@@ -64,7 +64,10 @@ def dedup(spark: SparkSession, source: str, out: str, checkpoint: str, delay: st
     timestamps: the state still forgets every id after ``delay``, but a
     record whose timestamp is old, or that arrives in an unexpected order, is
     never dropped as late. Records without ids are keyed by their own offset,
-    so only exact redeliveries of them drop.
+    so only exact redeliveries of them drop. Across batches the copy that
+    arrived first survives; when copies arrive in the same micro-batch, which
+    one survives follows arrival order, not offset (the batch job
+    ``operators.topics.first_copies`` keeps the smallest offset).
     """
     m = stream_table(spark, source, MESSAGE_SCHEMA, max_files_per_trigger)
     has_ids = F.col("producer_id").isNotNull() & F.col("sequence").isNotNull()
