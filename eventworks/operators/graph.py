@@ -203,36 +203,55 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-3,
     sources) and normalized at the end: the dangling mass and teleport only
     add a uniform term, so the normalized fixed point is exactly PageRank
     and no per-iteration scalar needs to reach the driver. Self links are
-    ignored. A step is one join of the link weights with the current values
-    (links are pre-partitioned by source) and one aggregate by destination.
+    ignored.
+
+    The weighted links are written once as a table bucketed by source, with
+    as many buckets as shuffle partitions, in the shared folder. A step
+    joins it with the current values and aggregates by destination: when the
+    link table is small the planner broadcasts it (measured size), otherwise
+    the join is co-located with the links' buckets and only the value vector
+    moves, one shuffle per step.
+
     Iterates in blocks of ``block`` steps, checkpointing each block, until
     the largest relative change over a block is below ``tol``. A block of
     ten steps shrinks the error by at least ``d ** 10`` (about 0.2), so the
     error left is about a quarter of the last block's change: under 0.03%
     for the default, inside a 0.1% tolerance.
     """
+    import uuid
+
+    from eventworks.session import shared_root
+
+    spark = edges.sparkSession
     save = checkpoint or (lambda df: df.checkpoint(eager=True))
     links = edges.where(F.col("src") != F.col("dst"))
     nodes = save(nodes_of(edges))
     n = nodes.count()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = save(links.join(out_deg, "src").select(
-        "src", "dst", (F.lit(damping) / F.col("deg")).alias("w")).repartition("src"))
-    base = 1.0 / n
-    teleport = nodes.select("uid", F.lit(base).alias("y"))
-    # Start at the fixed point's mean level, 1 / (N (1 - d)), not at 1/N.
-    y = save(nodes.select("uid", F.lit(base / (1.0 - damping)).alias("y")))
-    prev = y
-    for _ in range(max_rounds):
-        for _ in range(block):
-            contrib = weighted.join(y.withColumnRenamed("uid", "src"), "src").select(
-                F.col("dst").alias("uid"), (F.col("y") * F.col("w")).alias("y"))
-            y = teleport.unionByName(contrib).groupBy("uid").agg(F.sum("y").alias("y"))
-        y = save(y)
-        delta = (y.join(prev.withColumnRenamed("y", "y0"), "uid")
-                 .agg(F.max(F.abs(F.col("y") - F.col("y0")) / F.col("y")).alias("d")).first()["d"])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"pagerank_links_{uuid.uuid4().hex[:12]}"
+    (links.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+     .repartition(buckets, "src").write.bucketBy(buckets, "src")
+     .option("path", f"{shared_root(spark)}/{name}").saveAsTable(name))
+    try:
+        weighted = spark.table(name)
+        base = 1.0 / n
+        teleport = nodes.select("uid", F.lit(base).alias("y"))
+        # Start at the fixed point's mean level, 1 / (N (1 - d)), not at 1/N.
+        y = save(nodes.select("uid", F.lit(base / (1.0 - damping)).alias("y")))
         prev = y
-        if delta is None or delta < tol:
-            break
+        for _ in range(max_rounds):
+            for _ in range(block):
+                contrib = weighted.join(y.withColumnRenamed("uid", "src"), "src").select(
+                    F.col("dst").alias("uid"), (F.col("y") * F.col("w")).alias("y"))
+                y = teleport.unionByName(contrib).groupBy("uid").agg(F.sum("y").alias("y"))
+            y = save(y)
+            delta = (y.join(prev.withColumnRenamed("y", "y0"), "uid")
+                     .agg(F.max(F.abs(F.col("y") - F.col("y0")) / F.col("y")).alias("d")).first()["d"])
+            prev = y
+            if delta is None or delta < tol:
+                break
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
     total = y.agg(F.sum("y").alias("t")).first()["t"]
     return y.select("uid", (F.col("y") / F.lit(total)).alias("rank"))
