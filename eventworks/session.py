@@ -10,27 +10,30 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a folder every executor can reach (HDFS, S3,
     ...); jobs write checkpoints and intermediate tables below it. Only a
-    local session with no setting gets a fresh folder of its own, so that
-    tests and laptops work without configuration.
+    local session with no setting gets a fresh folder of its own (kept for
+    the life of its SparkContext), so that tests and laptops work without
+    configuration.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_ROOTS.get(id(sc))
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_DIR_KEY} is not set; point it at a shared folder "
                 "that every executor can reach"
             )
         root = tempfile.mkdtemp(prefix="eventworks-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        _LOCAL_ROOTS[id(sc)] = root
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
