@@ -114,3 +114,20 @@ def test_volume_anomaly_rows_cover_every_line(spark, sf001):
     total = spark.read.parquet(f"{sf001}/app_logs.parquet").count()
     assert sum(r["starts"] + r["rejects"] for r in rows) == total
     assert all(isinstance(r["anomaly"], bool) for r in rows)
+
+
+def test_housekeeping_and_mutation_batches_are_idempotent(spark, sf001):
+    from eventworks.plans import friend_jobs as FJ
+    from eventworks.plans import topic_jobs as TJ
+    from tests.helpers import bag
+    msgs = TJ.messages(spark, sf001)
+    cfg = spark.read.parquet(f"{sf001}/topic_configs.parquet")
+    starts = spark.read.parquet(f"{sf001}/log_starts.parquet")
+    as_of = F.lit(TJ.AS_OF).cast("timestamp")
+    once = TJ.maintained_log(msgs, cfg, starts, as_of)
+    twice = TJ.maintained_log(once, cfg, starts, as_of)
+    assert bag(once.select(*T.IDS)) == bag(twice.select(*T.IDS))
+    table = FJ.friend_table(spark, sf001)
+    muts = FJ.mutations(spark, sf001)
+    applied = C.apply_mutations(table, muts)
+    assert bag(C.apply_mutations(applied, muts)) == bag(applied)
