@@ -150,10 +150,13 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
             pos = spark.createDataFrame(
                 [(t, p, s) for (t, p), s in positions_now.items()], POSITION_SCHEMA)
             left = pending.join(F.broadcast(pos), T.P).where(F.col("offset") >= F.col("start")).drop("start")
-            batch = left.orderBy("offset", "partition").limit(max_records)
-            runner.write_version(batch, batch_root, n + 1)
-            written = spark.read.schema(BATCH_SCHEMA).parquet(runner.version_path(batch_root, n + 1))
-            moved = written.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next")).collect()
+            batch = (left.orderBy("offset", "partition").limit(max_records)
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            try:
+                runner.write_version(batch, batch_root, n + 1)
+                moved = batch.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next")).collect()
+            finally:
+                batch.unpersist()
             if not moved:
                 break
             for r in moved:
