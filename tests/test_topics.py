@@ -288,3 +288,20 @@ def test_left_join_nullable_matches_plain_join(spark):
     right = spark.createDataFrame([("a", 10), ("b", 20), ("c", 30)], "k string, v int")
     got = {(r["id"], r["k"], r["v"]) for r in left_join_nullable(left, right, "k", ["id"]).collect()}
     assert got == {(1, "a", 10), (2, None, None), (3, "b", 20), (4, None, None), (5, "zz", None)}
+
+
+def test_route_explicit_then_key_then_round_robin(spark):
+    rows = [(b"k1", 0, 7, 2), (b"k1", 1, 8, None), (None, 2, 9, None), (None, 3, 10, 5)]
+    df = spark.createDataFrame(rows, "key binary, partition int, offset long, explicit int")
+    out = {r["offset"]: r["p"] for r in df.select("offset", T.route(df, 4, explicit=F.col("explicit")).alias("p")).collect()}
+    h = int.from_bytes(hashlib.md5(b"k1").digest()[:4], "big", signed=True) % 4
+    assert out == {7: 2, 8: h, 9: 9 % 4, 10: 5}
+
+
+def test_select_topics_by_names_and_whole_pattern(msgs, spark):
+    rows = [(None, None, t, 0, 0, ts(1), None, None, None) for t in ["app_start_raw", "app_start_rawx", "xapp_start", "other"]]
+    df = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    pick = lambda **kw: sorted(r["topic"] for r in T.select_topics(df, **kw).collect())
+    assert pick(pattern="app_start_raw") == ["app_start_raw"]
+    assert pick(pattern="app_start_.*") == ["app_start_raw", "app_start_rawx"]
+    assert pick(names=["other"], pattern="x.*") == ["other", "xapp_start"]
