@@ -305,3 +305,19 @@ def test_select_topics_by_names_and_whole_pattern(msgs, spark):
     assert pick(pattern="app_start_raw") == ["app_start_raw"]
     assert pick(pattern="app_start_.*") == ["app_start_raw", "app_start_rawx"]
     assert pick(names=["other"], pattern="x.*") == ["other", "xapp_start"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_decode_brute_force(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    want = {}
+    for r in TJ.messages(spark, d).where("topic = 'user_profile'").collect():
+        k = bytes(r["key"]).decode("utf-8", "replace") if r["key"] is not None else None
+        v = bytes(r["value"]) if r["value"] is not None else None
+        uid = name = None
+        if v is not None and len(v) >= 8 and len(v) == 8 + struct.unpack(">I", v[4:8])[0]:
+            uid, name = struct.unpack(">i", v[:4])[0], v[8:].decode("utf-8", "replace")
+        want[(r["partition"], r["offset"])] = (k, uid, name)
+    got = {(r["partition"], r["offset"]): (r["key_text"], r["user_id"], r["username"])
+           for r in TJ.records_decode(spark, d).collect()}
+    assert got == want
