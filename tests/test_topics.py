@@ -321,3 +321,13 @@ def test_records_decode_brute_force(spark, data_root, folder):
     got = {(r["partition"], r["offset"]): (r["key_text"], r["user_id"], r["username"])
            for r in TJ.records_decode(spark, d).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_records_encode_brute_force(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    users = spark.read.parquet(f"{d}/app_users.parquet").collect()
+    want = {r["user_id"]: (r["uid"].encode("utf-8"), frame(r["user_id"], r["username"])) for r in users}
+    got = {r["user_id"]: (bytes(r["key"]), bytes(r["value"]) if r["value"] is not None else None)
+           for r in TJ.records_encode(spark, d).collect()}
+    assert got == want
