@@ -201,3 +201,12 @@ def test_text_log_files(spark, scratch):
     got = sorted((r["time_ms"], r["logtime"]) for r in ops.log_clean(events).collect())
     assert got == [(7, "2020-08-20"), (1595266507583, "2020-08-20")]
     assert [r["reason"] for r in ops.log_rejects(events).collect()] == ["no_payload"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_time_every_line(spark, data_root, folder):
+    events = J.raw_events(spark, os.path.join(data_root, folder))
+    want = Counter((r["body"], B.classify(r["body"])[3]) for r in events.select("body").collect())
+    got = Counter((r["body"], r["time_ms"]) for r in ops.log_event_time(events).collect())
+    assert got == want
+    assert ops.log_drop_invalid(events).count() == ops.log_clean(events).count()
