@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventworks.llm.tables import fresh
+from eventworks.llm.tables import fresh, in_arrow
 from eventworks.llm.words import buffers, slices
 
 UNKNOWN = "und"
@@ -71,7 +71,7 @@ def _bags(labelled: DataFrame) -> DataFrame:
                                    "ids": pa.array([x for x, _ in rows], pa.list_(pa.int32())),
                                    "times": pa.array([y for _, y in rows], pa.list_(pa.float32()))})
 
-    return labelled.mapInArrow(count, "lang string, order bigint, ids array<int>, times array<float>")
+    return in_arrow(labelled, count, "lang string, order bigint, ids array<int>, times array<float>")
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -173,7 +173,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      pa.array(top), pa.array(known & (top >= m.reject_below))], names=[*names, lang, score, accepted])
 
     fields = [T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType()), T.StructField(accepted, T.BooleanType())]
-    return docs.withColumn(letters, has_letter(F.col("text"))).mapInArrow(predict, T.StructType([*docs.schema.fields, *fields]))
+    return in_arrow(docs.withColumn(letters, has_letter(F.col("text"))), predict, T.StructType([*docs.schema.fields, *fields]))
 
 
 def has_letter(text: Column) -> Column:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventworks.llm.tables import only_ids, stored, without_ids
+from eventworks.llm.tables import in_arrow, only_ids, stored, without_ids
 from eventworks.llm.words import Words, hash_words, slices
 from eventworks.operators.graph import connected_components
 
@@ -65,7 +65,8 @@ def gram_counts(docs: DataFrame, width: int) -> np.ndarray:
                                    "counts": [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in sums.values()]})
 
     schema = "part int, counts binary"
-    rows = (docs.select("text").mapInArrow(count, schema).repartition(_PARTS, "part").mapInArrow(add, schema)).collect()
+    parts = in_arrow(docs.select("text"), count, schema).repartition(_PARTS, "part")
+    rows = in_arrow(parts, add, schema).collect()
     out = np.zeros((_PARTS, (1 << COUNT_BITS) // _PARTS), np.uint32)
     for r in rows:
         out[r["part"]] = np.frombuffer(r["counts"], np.uint32)
@@ -97,8 +98,8 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         np.concatenate([[0], np.cumsum([len(x) for x in firsts])]).astype(np.int32),
                         np.concatenate(firsts) if firsts else np.zeros(0, np.int64))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        rarest, "doc_id bigint, n bigint, f1 bigint, f2 bigint, prefix array<bigint>")
+    return in_arrow(
+        docs.select("doc_id", "text"), rarest, "doc_id bigint, n bigint, f1 bigint, f2 bigint, prefix array<bigint>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -112,7 +113,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
                     "grams": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32),
                                                       np.concatenate(own))})
 
-    return docs.select("doc_id", "text").mapInArrow(whole, "doc_id bigint, grams array<bigint>")
+    return in_arrow(docs.select("doc_id", "text"), whole, "doc_id bigint, grams array<bigint>")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventworks.llm.tables import in_arrow
 from eventworks.llm.words import hash_words, mix, slices
 
 CELLS = 24
@@ -206,8 +207,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 if part.num_rows > 1:
                     yield _compare(part)
 
-    return with_next(docs).select("doc_id", "text", "_last").mapInArrow(
-        compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    return in_arrow(
+        with_next(docs).select("doc_id", "text", "_last"), compare, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                  "near_edited double, near_next double")
 
 

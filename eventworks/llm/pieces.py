@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from eventworks.llm.tables import fresh
+from eventworks.llm.tables import fresh, in_arrow
 from eventworks.llm.words import mix, slices, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -175,7 +175,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
                      pa.array(scores, mask=void), pa.array(more, arrow, mask=void)], names=[*names, pieces, score, others])
 
     fields = [T.StructField(pieces, T.ArrayType(T.IntegerType())), T.StructField(score, T.DoubleType()), T.StructField(others, T.ArrayType(other))]
-    return docs.mapInArrow(segment, T.StructType([*docs.schema.fields, *fields]))
+    return in_arrow(docs, segment, T.StructType([*docs.schema.fields, *fields]))
 
 
 def _segment(model: PieceModel, texts: list[str | None], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list]:
@@ -233,4 +233,4 @@ def decode(rows: DataFrame, model_file: str, column: str = "pieces") -> DataFram
                 texts = [data[a:b].removeprefix(b" ").decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string(), mask=np.array(ids.is_null()))], names=[*names, out])
 
-    return rows.mapInArrow(join, T.StructType([*rows.schema.fields, T.StructField(out, T.StringType())]))
+    return in_arrow(rows, join, T.StructType([*rows.schema.fields, T.StructField(out, T.StringType())]))

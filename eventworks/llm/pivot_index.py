@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventworks.llm.tables import stored
+from eventworks.llm.tables import in_arrow, send_package, stored
 from eventworks.operators.graph import connected_components
 
 
@@ -101,7 +101,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, nearest: int = 8, share
                 yield pa.record_batch({"vec_id": part.column("vec_id"), "embedding": part.column("embedding"),
                                        "near": pa.ListArray.from_arrays(np.arange(0, first.size + 1, k, dtype=np.int32), first.ravel())})
 
-    described = stored(rows.mapInArrow(describe, "vec_id bigint, embedding array<double>, near array<int>"), "pivot-order")
+    described = stored(in_arrow(rows, describe, "vec_id bigint, embedding array<double>, near array<int>"), "pivot-order")
     lists = described.select("*", F.explode("near").alias("pivot"))
     sizes = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))  # at most one row per pivot
     own = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
@@ -109,6 +109,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, nearest: int = 8, share
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("pivot", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "vec_id", "near", "embedding"))
 
+    send_package(rows)
+
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
         pivot, a, b = (group.column(c)[0].as_py() for c in ("pivot", "a", "b"))

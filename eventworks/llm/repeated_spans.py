@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventworks.llm.tables import fresh, stored, without_ids
+from eventworks.llm.tables import fresh, in_arrow, stored, without_ids
 from eventworks.llm.words import Words, hash_words, slices
 
 INDEX_BITS = 28
@@ -68,8 +68,8 @@ def block_index(docs: DataFrame, block: int, bits: int) -> tuple[np.ndarray, np.
             yield pa.record_batch({"part": pa.array([k], pa.int32()), "once": [np.packbits(times > 0).tobytes()],
                                    "twice": [np.packbits(times > 1).tobytes()]})
 
-    rows = (docs.select("text").mapInArrow(blocks, "part int, at binary").repartition(_PARTS, "part")
-            .mapInArrow(gather, "part int, once binary, twice binary")).toLocalIterator()
+    places = in_arrow(docs.select("text"), blocks, "part int, at binary").repartition(_PARTS, "part")
+    rows = in_arrow(places, gather, "part int, once binary, twice binary").toLocalIterator()
     once, twice = np.zeros((2, _PARTS, (1 << low) // 8), np.uint8)
     for r in rows:
         once[r["part"]], twice[r["part"]] = np.frombuffer(r["once"], np.uint8), np.frombuffer(r["twice"], np.uint8)
@@ -134,7 +134,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, block: int = 4, bits: int
                     names=[*part.schema.names, starts, hashes])
 
     more = [T.StructField(starts, T.ArrayType(T.IntegerType())), T.StructField(hashes, T.ArrayType(T.LongType()))]
-    found = stored(known.mapInArrow(probe, T.StructType([*docs.schema.fields, *more])), "repeat-windows")
+    found = stored(in_arrow(known, probe, T.StructType([*docs.schema.fields, *more])), "repeat-windows")
     windows = found.select("doc_id", F.explode(F.arrays_zip(F.col(starts).alias("at"), F.col(hashes).alias("h"))).alias("w"))
     kept = (windows.groupBy("w.h").agg(F.min(F.struct("doc_id", "w.at")).alias("first"))
             .groupBy("first.doc_id").agg(F.collect_list("first.at").alias(firsts)))
@@ -153,8 +153,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, block: int = 4, bits: int
                 columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*names, removed])
 
-    changed = found.join(kept, "doc_id", "left").select(*docs.columns, starts, firsts).mapInArrow(
-        cut, T.StructType([*docs.schema.fields, T.StructField(removed, T.LongType())]))
+    changed = in_arrow(
+        found.join(kept, "doc_id", "left").select(*docs.columns, starts, firsts), cut, T.StructType([*docs.schema.fields, T.StructField(removed, T.LongType())]))
     same = without_ids(docs, found.select("doc_id")).withColumn(removed, F.lit(0).cast("bigint"))
     return same.unionByName(changed)
 

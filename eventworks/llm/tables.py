@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+import eventworks
 from eventworks.session import new_folder
 
 FILTER_BITS = 1 << 23
+_SENT: set[str] = set()
+
+
+def send_package(df: DataFrame) -> None:
+    """Let the executors import this package, once per application: it need
+    not be installed there."""
+    sc = df.sparkSession.sparkContext
+    if sc.applicationId not in _SENT:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(eventworks.__file__)))
+        if os.path.isdir(root):  # else it came as an archive already
+            sc.addPyFile(shutil.make_archive(os.path.join(tempfile.mkdtemp(), "eventworks"), "zip", root, "eventworks"))
+        _SENT.add(sc.applicationId)
+
+
+def in_arrow(df: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
+    """``mapInArrow`` with a function of this package."""
+    send_package(df)
+    return df.mapInArrow(function, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
