@@ -17,7 +17,6 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from eventworks.llm.tables import fresh, in_arrow
 from eventworks.llm.words import mix, slices, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_UNITS = 300_000
+WIDTHS = (4, 6, 8, 10, 12, 15, 24)
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 def default_model() -> str:
@@ -72,26 +72,128 @@ class PieceModel:
         crossing = [p for p in self.pieces if len(_unit_starts(np.array(list(map(ord, p))), np.array([0]))) > 1]
         if crossing:
             raise ValueError(f"pieces span letters and other characters, or words: {crossing[:5]}")
-        self.known: dict[int, list[tuple[float, tuple[int, ...]]]] = {}
-
-    def n_best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations (fewer if there are no more): score
-        and piece ids, best first."""
-        size, pieces, longest = len(text), self.pieces, self.longest
-        best, into = [0.0] * (size + 1), [[] for _ in range(size + 1)]
+        self._index()
+
+    def _index(self) -> None:
+        """Tables that find pieces by hash: those that clash in one table are
+        in the next. A place without a piece points to the last one, nothing."""
+        texts = sorted(self.pieces)
+        self.ids = np.array([self.pieces[p][0] for p in texts] + [-1], np.int32)
+        self.scores = np.array([self.pieces[p][1] for p in texts] + [-np.inf])
+        hashes = [0] * len(texts)
+        for k, text in enumerate(texts):
+            for v in mix(np.array(list(map(ord, text)), np.uint64) + np.uint64(1)).tolist():
+                hashes[k] = (hashes[k] * int(_BASE) + v) % 2**64
+        self.hashes = np.array(hashes + [0], np.uint64)
+        self.tables, self.clash, left = [], np.zeros(len(self.ids), bool), np.arange(len(texts))
+        while len(left):
+            table, at = np.full(1 << 18, len(texts), np.int32), self._place(self.hashes[left], len(self.tables))
+            table[at] = left
+            self.tables.append(table)
+            self.clash[table[at[table[at] != left]]] = True
+            left = left[table[at] != left]
+
+    @staticmethod
+    def _place(hashes: np.ndarray, level: int) -> np.ndarray:
+        return (hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46 - 9 * level)) & np.uint64((1 << 18) - 1)
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        found = self.tables[0][self._place(hashes, 0)]
+        other = self.hashes[found] != hashes
+        again = np.flatnonzero(other & self.clash[found])
+        found[other] = len(self.ids) - 1
+        for level in range(1, len(self.tables)):
+            more = self.tables[level][self._place(hashes[again], level)]
+            right = self.hashes[more] == hashes[again]
+            found[again[right]] = more[right]
+        return found
+
+    def best_of_many(self, text: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``best`` for many short units at once. ``text`` has a unit per
+        column, ``size`` their lengths. Returns the number of pieces of each,
+        all ids together (-1: a character without a piece), scores and losses."""
+        length, n = text.shape
+        sums = np.zeros((length + 1, n), np.uint64)
+        power = np.cumprod(np.array([1] + [int(_BASE)] * length, np.uint64), dtype=np.uint64)
+        for k, v in enumerate(mix(text.astype(np.uint64) + np.uint64(1))):
+            sums[k + 1] = sums[k] * _BASE + v
+        best, last, ids = np.full((length + 1, n), -np.inf), np.zeros((length + 1, n), np.int8), np.zeros((length + 1, n), np.int32)
+        best[0], edges = 0, []
+        for end in range(1, length + 1):
+            for span in range(min(end, self.longest), 0, -1):
+                piece = self._find(sums[end] - sums[end - span] * power[span])
+                score = self.scores[piece]
+                if span == 1:
+                    score[piece == len(self.ids) - 1] = self.fallback
+                edges.append((end, span, score))
+                total = best[end - span] + score
+                better = total > best[end]
+                best[end][better], last[end][better], ids[end][better] = total[better], span, self.ids[piece[better]]
+        every, at, own = np.arange(n), size.copy(), np.zeros((length + 1, n), np.int8)
+        while at.any():
+            span = last[at, every]
+            own[at, every] = span
+            at = at - span
+        own[0] = 0
+        rest, second, top = np.full((length + 1, n), -np.inf), np.full(n, -np.inf), best[size, every]
+        rest[size, every] = 0
+        for end, span, score in reversed(edges):
+            total = score + rest[end]
+            np.maximum(rest[end - span], total, out=rest[end - span])
+            second = np.where(own[end] != span, np.maximum(second, total + best[end - span]), second)
+        return (own > 0).sum(0), ids.T[own.T > 0], top, top - second
+
+    def _forward(self, text: str) -> tuple[list[float], list[tuple], list[tuple]]:
+        """Best score up to each character, the last edge of its path, and all
+        edges of the lattice by their end. A character without a piece stands
+        for itself there."""
+        size, get, longest = len(text), self.pieces.get, self.longest
+        best, last, edges = [0.0] * (size + 1), [()] * (size + 1), []
         for end in range(1, size + 1):
-            edges, top = into[end], None
-            for start in range(max(0, end - longest), end):
-                piece = pieces.get(text[start:end])
+            top = None
+            for start in range(end - longest if end > longest else 0, end):
+                piece = get(text[start:end])
                 if piece:
-                    edges.append((start, piece[1], piece[0]))
-                    if top is None or best[start] + piece[1] > top:
-                        top = best[start] + piece[1]
-            if text[end - 1] not in pieces:
-                edges.append((end - 1, self.fallback, text[end - 1]))
+                    total = best[start] + piece[1]
+                    edge = (start, end, piece[1], piece[0])
+                    edges.append(edge)
+                    if top is None or total > top:
+                        top, last[end] = total, edge
+            if text[end - 1] not in self.pieces:
+                edge = (end - 1, end, self.fallback, text[end - 1])
+                edges.append(edge)
                 if top is None or best[end - 1] + self.fallback > top:
-                    top = best[end - 1] + self.fallback
+                    top, last[end] = best[end - 1] + self.fallback, edge
             best[end] = top
+        return best, last, edges
+
+    def best(self, text: str) -> tuple[float, tuple[int, ...], float]:
+        """The best segmentation's score and ids, and how much less the next
+        best scores: what the best path through any edge beside it loses."""
+        best, last, edges = self._forward(text)
+        path, own, at = None, set(), len(text)
+        while at:
+            edge = last[at]
+            own.add(edge)
+            path, at = (edge[3], path), edge[0]
+        rest, second = [float("-inf")] * len(text) + [0.0], float("-inf")
+        for edge in reversed(edges):
+            start, end, score, _ = edge
+            total = score + rest[end]
+            if total > rest[start]:
+                rest[start] = total
+            if best[start] + total > second and edge not in own:
+                second = best[start] + total
+        return best[-1], tuple(self._ids(path)), best[-1] - second
+
+    def n_best(self, text: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """The ``n`` best segmentations (fewer if there are no more): score
+        and piece ids, best first."""
+        size = len(text)
+        best, _, edges = self._forward(text)
+        into = [[] for _ in range(size + 1)]
+        for start, end, score, piece in edges:
+            into[end].append((start, score, piece))
         # heap: total, where the path has come to, order of entry, own score, path
         heap, entered, done, seen = [(-best[size], size, 0, 0.0, None)], 0, [], {}
         while heap and len(done) < n:
@@ -115,20 +217,34 @@ class PieceModel:
             else:
                 yield piece
 
-    def units(self, chars: np.ndarray, starts: np.ndarray, n: int) -> tuple[list, np.ndarray]:
-        """Segmentations of the distinct units, and which each unit is."""
-        ends = np.append(starts[1:], len(chars))
+    def units(self, chars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """What ``best`` gives for the distinct units, and which each unit is:
+        numbers of pieces, where they begin, all ids, scores, losses, which."""
         hashes = span_hashes(lambda lo, hi: mix(chars[lo:hi].astype(np.uint64) + np.uint64(1)), starts, ends)
-        keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > CACHED_UNITS:
-            self.known.clear()
-        out = []
-        for key, i in zip(keys.tolist(), first.tolist()):
-            found = self.known.get(key)
-            if found is None:
-                found = self.known[key] = self.n_best(chars[starts[i] : ends[i]].astype("<u4").tobytes().decode("utf-32-le"), n)
-            out.append(found)
-        return out, which
+        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        starts, size, n = starts[first], (ends - starts)[first], len(first)
+        count, begin, score, loss, flat, done = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n), np.zeros(n), [], 0
+        slow = size > WIDTHS[-1]
+        for low, width in zip((0, *WIDTHS), WIDTHS):
+            group = np.flatnonzero((size > low) & (size <= width))
+            for k in range(0, len(group), 8192):
+                rows = group[k : k + 8192]
+                at = starts[rows] + np.arange(width)[:, None]
+                count[rows], ids, score[rows], loss[rows] = self.best_of_many(chars[np.minimum(at, len(chars) - 1)], size[rows])
+                begin[rows] = done + np.cumsum(count[rows]) - count[rows]
+                flat.append(ids)
+                done += len(ids)
+                slow[rows[np.searchsorted(begin[rows], done - len(ids) + np.flatnonzero(ids < 0), "right") - 1]] = True
+        for i in np.flatnonzero(slow):  # long, or with characters that become bytes
+            score[i], ids, loss[i] = self.best(_text(chars[starts[i] : starts[i] + size[i]]))
+            count[i], begin[i] = len(ids), done
+            flat.append(np.array(ids, np.int32))
+            done += len(ids)
+        return count, begin, np.concatenate(flat), score, loss, which
+
+
+def _text(chars: np.ndarray) -> str:
+    return chars.tobytes().decode("utf-32-le")
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -137,13 +253,13 @@ def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return values[np.repeat(starts - before, sizes) + np.arange(sizes.sum())]
 
 
-def _alternatives(units: list, which: np.ndarray, places: np.ndarray, n: int) -> list[tuple[float, list]]:
-    """The next best segmentations of one text: loss of score, and changes."""
+def _alternatives(ranked: dict[int, list[tuple[float, tuple[int, ...]]]], n: int) -> list[tuple[float, list]]:
+    """The next best segmentations of one text, from those of some units:
+    loss of score, and changes."""
     paths = [(0.0, [])]
-    for i in places:
-        best, *rest = units[which[i]]
-        paths = heapq.nsmallest(n, [(loss + best[0] - s, [*changes, (i, ids)] if ids is not best[1] else changes)
-                                    for loss, changes in paths for s, ids in (best, *rest)], key=lambda p: p[0])
+    for i, found in ranked.items():
+        paths = heapq.nsmallest(n, [(loss + found[0][0] - s, [*changes, (i, ids)] if k else changes)
+                                    for loss, changes in paths for k, (s, ids) in enumerate(found)], key=lambda p: p[0])
     return paths[1:]
 
 
@@ -185,24 +301,32 @@ def _segment(model: PieceModel, texts: list[str | None], n: int) -> tuple[np.nda
     if not len(chars):
         return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64), np.zeros(len(texts)), [[] for _ in texts]
     starts = _unit_starts(chars, begin[:-1][np.diff(begin) > 0])
-    units, which = model.units(chars, starts, n)
-    sizes = np.array([len(u[0][1]) for u in units])
-    flat = np.fromiter(chain.from_iterable(u[0][1] for u in units), np.int32, sizes.sum())
-    ids = _gather(flat, (np.cumsum(sizes) - sizes)[which], sizes[which])
+    ends = np.append(starts[1:], len(chars))
+    sizes, first, flat, score, loss, which = model.units(chars, starts, ends)
+    ids = _gather(flat, first[which], sizes[which])
     upto = np.concatenate([[0], np.cumsum(sizes[which])])
     bounds = np.searchsorted(starts, begin)
-    total = np.concatenate([[0.0], np.cumsum(np.array([u[0][0] for u in units])[which])])
+    total = np.concatenate([[0.0], np.cumsum(score[which])])
     scores = total[bounds[1:]] - total[bounds[:-1]]
     # only the units with the smallest losses can be part of the n best
-    loss = np.array([u[0][0] - u[1][0] if len(u) > 1 else np.inf for u in units])[which]
+    loss = loss[which]
+    ranked = lru_cache(None)(lambda unit: model.n_best(unit, n))
     more = []
     for k, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
         near = lo + (np.argsort(loss[lo:hi], kind="stable") if hi - lo < 4 * n else _smallest(loss[lo:hi], n - 1))[: n - 1]
+        found = {i: _put_first(tuple(ids[upto[i] : upto[i + 1]].tolist()), ranked(_text(chars[starts[i] : ends[i]]))) for i in near if loss[i] < np.inf}
         more.append([{"score": scores[k] - lost, "changes": [{"at": upto[i] - upto[lo], "drop": upto[i + 1] - upto[i], "pieces": new} for i, new in sorted(changes)]}
-                     for lost, changes in _alternatives(units, which, near, n)])
+                     for lost, changes in _alternatives(found, n)])
     return ids, upto[bounds], scores, more
 
 
+def _put_first(best: tuple[int, ...], found: list[tuple[float, tuple[int, ...]]]) -> list[tuple[float, tuple[int, ...]]]:
+    """``found`` with the path that was taken in front, whichever of several
+    equally good ones that is."""
+    rest = [x for x in found if x[1] != best]
+    return [(found[0][0], best), *(rest if len(rest) < len(found) else rest[:-1])]
+
+
 def _smallest(values: np.ndarray, n: int) -> np.ndarray:
     """Places of the ``n`` smallest values, the first ones among equals."""
     if not n:
