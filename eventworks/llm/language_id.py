@@ -54,7 +54,7 @@ def subwords(data: np.ndarray) -> list[np.ndarray]:
 
 
 def _bags(labelled: DataFrame) -> DataFrame:
-    """Per labelled text, how often each bucket occurs in it."""
+    """Per labelled text, the buckets that occur in it and their shares."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,12 +66,12 @@ def _bags(labelled: DataFrame) -> DataFrame:
                     for ids in subwords(data[at : min(hi, at + (1 << 20))]):
                         total += np.bincount(ids, minlength=BUCKETS)
                 ids = np.flatnonzero(total)
-                rows.append((ids.astype(np.int32), total[ids].astype(np.float32)))
+                rows.append((ids.astype(np.int32).tobytes(), (total[ids] / total.sum()).astype(np.float32).tobytes()))
             yield pa.record_batch({"lang": batch.column("lang"), "order": batch.column("order"),
-                                   "ids": pa.array([x for x, _ in rows], pa.list_(pa.int32())),
-                                   "times": pa.array([y for _, y in rows], pa.list_(pa.float32()))})
+                                   "ids": pa.array([x for x, _ in rows], pa.binary()),
+                                   "shares": pa.array([y for _, y in rows], pa.binary())})
 
-    return in_arrow(labelled, count, "lang string, order bigint, ids array<int>, times array<float>")
+    return in_arrow(labelled, count, "lang string, order bigint, ids binary, shares binary")
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -98,7 +98,7 @@ def train(docs: DataFrame, per_language: int = 600, dim: int = 16, epochs: int =
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / sizes[k]))])
     chosen = labelled.where((order / F.lit(2.0**64) + 0.5) < share[F.col("lang")])
     rows = sorted(_bags(chosen.select("lang", "text", order.alias("order"))).collect(), key=lambda r: (r["order"], r["lang"]))
-    bags = [(np.array(r["ids"]), np.array(r["times"], np.float32) / sum(r["times"])) for r in rows]
+    bags = [(np.frombuffer(r["ids"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
     labels = np.array([languages.index(r["lang"]) for r in rows])
 
     def dense(which: np.ndarray) -> np.ndarray:
