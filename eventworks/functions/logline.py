@@ -76,6 +76,17 @@ def payload_schema(attr_fields: tuple[str, ...] = (), full: bool = False) -> str
     return f"STRUCT<{', '.join(parts)}>"
 
 
+#: JSON as the standard has it: no single quotes, NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def day_folder(logtime: Column) -> Column:
+    """Folder name of a log day: the token itself if it is a plain date, else
+    a hash of it, since a first token can be of any length."""
+    return (F.when(logtime.rlike(r"^\d{4}-\d{2}-\d{2}$"), logtime)
+            .otherwise(F.concat(F.lit("other-"), F.substring(F.sha2(F.coalesce(logtime, F.lit("")), 256), 1, 16))))
+
+
 def parse_payload(payload: Column, attr_fields: tuple[str, ...] = (), full: bool = False) -> Column:
     """Parse the payload as a one-element JSON array of the payload struct.
 
@@ -84,7 +95,7 @@ def parse_payload(payload: Column, attr_fields: tuple[str, ...] = (), full: bool
     fail. Returns ``ARRAY<STRUCT<...>>``, null when malformed.
     """
     schema = f"ARRAY<{payload_schema(attr_fields, full)}>"
-    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema)
+    return F.from_json(F.concat(F.lit("["), payload, F.lit("]")), schema, STRICT_JSON)
 
 
 def is_single_object(payload: Column, parsed: Column) -> Column:
@@ -96,7 +107,7 @@ def is_single_object(payload: Column, parsed: Column) -> Column:
     ``{"k": ...}``, where a stray ``]`` is an error.
     """
     one = parsed.isNotNull() & (F.size(parsed) == 1) & F.get(parsed, 0).isNotNull()
-    wrapped = F.from_json(F.concat(F.lit('{"k":'), payload, F.lit("}")), "MAP<STRING,STRING>")
+    wrapped = F.from_json(F.concat(F.lit('{"k":'), payload, F.lit("}")), "MAP<STRING,STRING>", STRICT_JSON)
     return one & (~payload.contains("}]") | wrapped.isNotNull())
 
 

@@ -8,6 +8,9 @@ one shuffle, which keeps the hot uid and the flood of empty lines cheap.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
 from eventworks.operators.chain import transform_chain as run_chain
 from eventworks.operators.joins import left_join_nullable
-from eventworks.sources.tables import read_raw_events, read_table, spread, table_path
+from eventworks.sources.tables import read_raw_events, read_table, table_path
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,15 +154,19 @@ def app_start_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transform_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag each event with its log day, then drop invalid events.
 
-    Row counts per step are observed on the returned DataFrame; see
-    ``eventworks.operators.chain`` for reading them after an action.
+    Writes the result and reads it back. Rows in and out of each step are
+    logged; they are counted while the result is written.
     """
     steps = [
         ("log_tag_day", lambda d: ops.log_tag_day(d).select("body", "headers")),
         ("log_drop_invalid", ops.log_drop_invalid),
     ]
-    out, _report = run_chain(raw_events(spark, tables_dir), steps)
-    return out
+    out, report = run_chain(raw_events(spark, tables_dir), steps)
+    path = session.new_folder(spark, "transform_chain")
+    out.write.parquet(path)
+    for row in report.rows():
+        logging.getLogger(__name__).info("%(step)s: %(rows_in)d rows in, %(rows_out)d out", row)
+    return spark.read.schema(out.schema).parquet(path)
 
 
 def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
@@ -197,53 +204,46 @@ def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float
     )
 
 
-def land_daily(events: DataFrame, root: str) -> tuple[str, str]:
-    """Write clean events and the quarantine in one pass over the input.
+def land_daily(events: DataFrame, root: str, batch: str) -> None:
+    """Land one batch of raw events: clean lines and the quarantine, by day.
+
+    Files go to ``<root>/batch=<batch>/run=<number>/outcome=<kept|rejected>/
+    day=<day>``. Landing a batch again adds a run, and readers take the newest
+    complete one: it replaces that batch as a whole and no other, even where
+    it holds other days than before. ``day`` is for pruning only; the first
+    token of a line, whatever it is, stands in the files as ``logtime``.
 
-    Output: ``<root>/outcome=kept/logtime=<day>/`` holds clean events and
-    ``<root>/outcome=rejected/logtime=unknown/`` the rejected lines with
-    their reason. Partitions are overwritten dynamically, so rerunning a day
-    replaces that day's folders and leaves other days alone. Returns the
-    (clean, quarantine) folder paths.
+    Rows are shuffled by outcome and day, and Spark sizes the partitions: a
+    busy day is split, and quiet days share a task.
     """
-    # No shuffle when the input is already split: each scan task writes the
-    # days it holds, so a busy day is spread over many tasks. An input in too
-    # few pieces is range-spread on (first token, line hash) before parsing:
-    # each task then parses its share and writes a contiguous run of days,
-    # and the hash still splits a hot day.
-    events = spread(events, by=[L.token(F.col("body"), L.LOGTIME_TOKEN), F.xxhash64("body")])
     out = ops.log_outcomes(events).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("kept")).otherwise(F.lit("rejected")))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("outcome", "logtime").parquet(root))
-    return f"{root}/outcome=kept", f"{root}/outcome=rejected"
-
-
-def read_landed(spark: SparkSession, folder: str, quarantine: bool = False) -> DataFrame:
-    """Read a landed clean table (or quarantine) back with its declared types.
-
-    The log day is a text partition value: type inference is bypassed by the
-    declared schema, and the empty day (written as the default partition) is
-    mapped back to ``''``.
-    """
-    schema = ("body STRING, headers MAP<STRING,STRING>, time_ms BIGINT, event_date STRING, "
-              "reason STRING, logtime STRING")
-    df = spark.read.schema(schema).option("basePath", folder).parquet(folder)
-    df = df.withColumn("logtime", F.coalesce(F.col("logtime"), F.lit("")))
-    if quarantine:
-        return df.select("body", "headers", "reason")
-    return df.select(*ops.CLEAN_COLUMNS)
-
-
-def log_ingest_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land app_logs as a day-partitioned clean table plus quarantine.
-
-    Returns the clean table read back after the write.
+    (out.withColumn("day", L.day_folder(F.col("logtime"))).hint("rebalance", "outcome", "day")
+        .write.mode("errorifexists").partitionBy("outcome", "day")
+        .parquet(f"{root}/batch={batch}/run={time.time_ns():020d}"))
+
+
+def read_landed(spark: SparkSession, root: str, quarantine: bool = False) -> DataFrame:
+    """The clean table (or the quarantine) of all batches landed in ``root``."""
+    paths = []
+    for batch in session.list_children(spark, root):
+        runs = [f"{root}/{batch}/{r}" for r in session.list_children(spark, f"{root}/{batch}") if r.startswith("run=")]
+        done = [r for r in runs if session.path_exists(spark, f"{r}/_SUCCESS")]
+        paths += [max(done)] if done else []
+    schema = ("body STRING, headers MAP<STRING,STRING>, logtime STRING, time_ms BIGINT, event_date STRING, "
+              "reason STRING, batch STRING, run STRING, outcome STRING, day STRING")
+    df = spark.read.schema(schema).option("basePath", root).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    df = df.where(F.col("outcome") == ("rejected" if quarantine else "kept"))
+    return df.select("body", "headers", "reason") if quarantine else df.select(*ops.CLEAN_COLUMNS)
+
+
+def log_ingest_daily(spark: SparkSession, tables_dir: str, root: str | None = None, batch: str = "1") -> DataFrame:
+    """Land app_logs as batch ``batch`` of a day-partitioned clean table plus
+    quarantine in ``root`` (a new folder by default), and read the table back.
     """
-    root = session.new_folder(spark, "log_ingest_daily")
-    events = read_raw_events(spark, table_path(tables_dir, "app_logs"), spread_scan=False)
-    clean_dir, _ = land_daily(events, root)
-    return read_landed(spark, clean_dir)
+    root = root or session.new_folder(spark, "log_ingest_daily")
+    land_daily(read_raw_events(spark, table_path(tables_dir, "app_logs"), spread_scan=False), root, batch)
+    return read_landed(spark, root)
 
 
 # DuckDB statement of the duplicate-line report (for tests).

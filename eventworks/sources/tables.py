@@ -51,19 +51,17 @@ def under_partitioned(df: DataFrame) -> bool:
     return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
-def spread(df: DataFrame, by: list | None = None) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the cluster has cores.
 
     Large inputs arrive as many files and row groups and are left alone. A
     table stored as one big row group would otherwise be parsed by a single
-    task; a spread costs one shuffle and lets every core work. Round robin by
-    default; with ``by``, a range spread on those columns, so that each task
-    holds a contiguous range of them (for partitioned writes).
+    task; a spread costs one shuffle and lets every core work.
     """
     if not under_partitioned(df):
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartitionByRange(cores, *by) if by else df.repartition(cores)
+    return df.repartition(cores)
 
 
 def table_path(folder: str, name: str) -> str:

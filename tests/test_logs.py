@@ -154,11 +154,35 @@ def test_delay_quantiles_are_observed_values(spark, sf001):
 def test_ingest_daily_round_trip_and_rerun(spark, sf001, scratch):
     events = spark.read.schema(RAW_EVENT_SCHEMA).parquet(table_path(sf001, "app_logs"))
     root = os.path.join(scratch, "landed")
-    clean_dir, quarantine_dir = J.land_daily(events, root)
-    J.land_daily(events, root)
-    assert bag(J.read_landed(spark, clean_dir)) == bag(ops.log_clean(events))
-    rej = J.read_landed(spark, quarantine_dir, quarantine=True)
-    assert bag(rej) == bag(ops.log_rejects(events))
+    J.land_daily(events, root, "1")
+    J.land_daily(events, root, "1")
+    assert bag(J.read_landed(spark, root)) == bag(ops.log_clean(events))
+    assert bag(J.read_landed(spark, root, quarantine=True)) == bag(ops.log_rejects(events))
+
+
+# Made-up lines in the format of the collectors.
+def _line(first, payload='{"app_active":{"time":"1"}}'):
+    return (f"{first} 10:00:00.000 [main] INFO  logger - {payload}", {})
+
+
+def test_a_later_batch_keeps_earlier_ones(spark, scratch):
+    root = os.path.join(scratch, "landed")
+    land = lambda batch, *lines: J.land_daily(spark.createDataFrame(list(lines), RAW_EVENT_SCHEMA), root, batch)
+    days = lambda: sorted(r["logtime"] for r in J.read_landed(spark, root).collect())
+    land("a", _line("2024-03-01"), _line("2024-03-01"), _line("2024-03-01", "{"))
+    land("b", _line("2024-03-01"), _line("x" * 300), _line("2024-03-02", "{"))
+    assert days() == ["2024-03-01"] * 3 + ["x" * 300]
+    assert J.read_landed(spark, root, quarantine=True).count() == 2
+    land("b", _line("2024-03-02"))
+    assert days() == ["2024-03-01"] * 2 + ["2024-03-02"]
+    assert J.read_landed(spark, root, quarantine=True).count() == 1
+
+
+def test_only_standard_json_is_valid(spark):
+    payloads = ["{'app_active':{'time':1}}", '{"app_active":{"time":1,"x":NaN}}', '{"app_active":{"time":1,"x":Infinity}}', '{"app_active":{"time":1}}']
+    events = spark.createDataFrame([_line("2024-03-01", p) for p in payloads], RAW_EVENT_SCHEMA)
+    assert [r["reason"] for r in ops.log_rejects(events).collect()] == ["bad_json"] * 3
+    assert ops.log_clean(events).count() == 1
 
 
 def test_transform_chain_reports_counts(spark, sf001):
