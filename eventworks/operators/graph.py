@@ -251,6 +251,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-3,
             prev = y
             if delta is None or delta < tol:
                 break
+        else:
+            raise RuntimeError(f"PageRank still changes by {delta:g} after {max_rounds * block} steps")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     total = y.agg(F.sum("y").alias("t")).first()["t"]

@@ -29,14 +29,18 @@ def _op(spark: SparkSession, tables_dir: str, op: str) -> DataFrame:
     return mutations(spark, tables_dir).where(F.col("op") == op)
 
 
-def friend_table_build(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def friend_table_build(spark: SparkSession, tables_dir: str, path: str | None = None,
+                       families: list[str] | None = None) -> DataFrame:
     """Create the friend table from the export and read it back.
 
     Writes to ``path`` (a fresh folder under the shared root by default);
-    creating over an existing table fails.
+    creating over an existing table fails. The table gets ``families``, by
+    default all that the export has; cells of any other family are an error.
     """
     target = path or session.new_folder(spark, "friend_table")
-    C.create_table(friend_table(spark, tables_dir), target, families=[C.FRIENDS])
+    cells = friend_table(spark, tables_dir)
+    families = families or [r["family"] for r in cells.select("family").distinct().collect()]
+    C.create_table(cells, target, families=families)
     return C.read_cell_table(spark, target)
 
 

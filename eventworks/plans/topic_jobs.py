@@ -157,8 +157,11 @@ def topic_housekeeping(spark: SparkSession, tables_dir: str, as_of: datetime = A
                        path: str | None = None) -> DataFrame:
     """Apply every topic's cleanup settings and write the maintained log.
 
-    The result is written as a new version (a fresh folder) and read back.
+    The result is written as a new version (a fresh folder, or ``path``, which
+    must not exist yet) and read back.
     """
+    if path and session.path_exists(spark, path):
+        raise FileExistsError(f"{path} holds a log already; write each version to a new folder")
     target = path or session.new_folder(spark, "topic_log_version")
     kept = maintained_log(messages(spark, tables_dir), _table(spark, tables_dir, "topic_configs"),
                           _table(spark, tables_dir, "log_starts"), _ts(as_of))
