@@ -102,32 +102,44 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         docs.select("doc_id", "text"), rarest, "doc_id bigint, n bigint, f1 bigint, f2 bigint, prefix array<bigint>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(docs: DataFrame, width: int, percent: int | None = None) -> DataFrame:
+    """N-grams per document in the order of their hashes; with ``percent``
+    only the prefixes by this order and by its reverse."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 h, bounds = _grams(hash_words(part.column("text"), True), width)
                 own = [np.unique(h[lo:hi]).view(np.int64) for lo, hi in zip(bounds[:-1], bounds[1:])]
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id"),
-                    "grams": pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in own])]).astype(np.int32),
-                                                      np.concatenate(own))})
-
-    return in_arrow(docs.select("doc_id", "text"), whole, "doc_id bigint, grams array<bigint>")
+                if percent is None:
+                    columns = {"grams": own}
+                else:
+                    need = [-(-percent * len(x) // 100) for x in own]
+                    columns = {"first": [x[: len(x) - n + 1] for x, n in zip(own, need)],
+                               "last": [x[max(0, n - 1) :] for x, n in zip(own, need)]}
+                yield pa.record_batch({"doc_id": part.column("doc_id")} | {
+                    k: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in v])]).astype(np.int32), np.concatenate(v))
+                    for k, v in columns.items()})
+
+    columns = "grams array<bigint>" if percent is None else "first array<bigint>, last array<bigint>"
+    return in_arrow(docs.select("doc_id", "text"), sets, f"doc_id bigint, {columns}").dropDuplicates(["doc_id"])
+
+
+def _both(pairs: DataFrame, docs: DataFrame, *how: int) -> DataFrame:
+    """``pairs`` (a, b) with the n-grams of ``a`` in ``x`` and of ``b`` in ``y``."""
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = stored(_sets(only_ids(docs, ids), *how), "gram-sets")
+    of = lambda key, out: sets.select(F.col("doc_id").alias(key), F.struct(*sets.columns[1:]).alias(out))
+    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b")
 
 
 def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) that are near copies."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_sets(only_ids(docs, ids), width).dropDuplicates(["doc_id"]), "gram-sets")
-    both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b"))
-    n, m = F.size("x"), F.size("y")
-    first = lambda c, k: F.slice(c, 1, k - F.ceil(k * percent / 100).cast("int") + 1)
-    last = lambda c, k: F.slice(c, F.ceil(k * percent / 100).cast("int"), k)
-    shared = F.size(F.array_intersect("x", "y"))
-    return (both.where(F.arrays_overlap(first("x", n), first("y", m)))
-            .where(F.arrays_overlap(last("x", n), last("y", m)))
-            .where(100 * shared >= percent * (n + m - shared)).select("a", "b"))
+    """Those of ``pairs`` (a, b) that are near copies: first the other orders'
+    prefixes, then, for the few pairs that pass, the full sets."""
+    close = _both(pairs, docs, width, percent).where(F.arrays_overlap("x.first", "y.first") & F.arrays_overlap("x.last", "y.last"))
+    shared = F.size(F.array_intersect("x.grams", "y.grams"))
+    return (_both(stored(close.select("a", "b"), "gram-close"), docs, width)
+            .where(100 * shared >= percent * (F.size("x.grams") + F.size("y.grams") - shared)).select("a", "b"))
 
 
 def _may_reach(percent: int):
@@ -159,10 +171,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     copies = stored(found.join(classes, ["n", "f1", "f2"]).where("doc_id != rep").select("doc_id", "rep").distinct(), "gram-copies")
     one = without_ids(found.where("n > 0").select("doc_id", "n", "prefix"), copies)
     rows = one.select("doc_id", "n", F.posexplode("prefix").alias("i", "gram"))
-    central = (rows.groupBy("gram").agg(F.min(F.struct("i", "doc_id", "n")).alias("c"), F.count(F.lit(1)).alias("k"))
-               .where("k > 1").select("gram", F.col("c.doc_id").alias("b"), F.col("c.n").alias("m"), F.col("c.i").alias("j")))
-    shared = stored(rows.join(central, "gram"), "gram-shared")
-    pairs = (shared.where("doc_id != b").where(_may_reach(percent))
+    common = rows.groupBy("gram").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("gram")
+    shared = stored(only_ids(rows, stored(common, "gram-common"), "gram"), "gram-shared")
+    central = (shared.groupBy("gram").agg(F.min(F.struct("i", "doc_id", "n")).alias("c"))
+               .select("gram", F.col("c.doc_id").alias("b"), F.col("c.n").alias("m"), F.col("c.i").alias("j")))
+    pairs = (shared.join(central, "gram").where("doc_id != b").where(_may_reach(percent))
              .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct())
     links = stored(_similar(known, stored(pairs, "gram-pairs"), width, percent), "gram-links")
     label = connected_components(links.toDF("src", "dst")).toDF("doc_id", "label")

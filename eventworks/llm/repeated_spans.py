@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from eventworks.llm.tables import fresh, in_arrow, stored, without_ids
 from eventworks.llm.words import Words, hash_words, slices
 
-INDEX_BITS = 28
+INDEX_BITS = 27
 _PARTS = 64
 
 
