@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventworks.llm.tables import in_arrow, only_ids, stored, without_ids
+from eventworks.llm.tables import in_arrow, only_ids, split_by_ids, stored, without_ids
 from eventworks.llm.words import Words, hash_words, slices
 from eventworks.operators.graph import connected_components
 
@@ -104,31 +104,34 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _sets(docs: DataFrame, width: int, percent: int | None = None) -> DataFrame:
     """N-grams per document in the order of their hashes; with ``percent``
-    only the prefixes by this order and by its reverse."""
+    only the prefixes by this order and by its reverse, as the upper half of
+    each hash: two prefixes that overlap also do so in these."""
+
+    def lists(values: list[np.ndarray]) -> pa.Array:
+        return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in values])]).astype(np.int32), np.concatenate(values))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 h, bounds = _grams(hash_words(part.column("text"), True), width)
-                own = [np.unique(h[lo:hi]).view(np.int64) for lo, hi in zip(bounds[:-1], bounds[1:])]
+                own = [np.unique(h[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])]
                 if percent is None:
-                    columns = {"grams": own}
+                    columns = {"grams": lists([x.view(np.int64) for x in own])}
                 else:
                     need = [-(-percent * len(x) // 100) for x in own]
-                    columns = {"first": [x[: len(x) - n + 1] for x, n in zip(own, need)],
-                               "last": [x[max(0, n - 1) :] for x, n in zip(own, need)]}
-                yield pa.record_batch({"doc_id": part.column("doc_id")} | {
-                    k: pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in v])]).astype(np.int32), np.concatenate(v))
-                    for k, v in columns.items()})
+                    half = [(x >> np.uint64(32)).astype(np.uint32).view(np.int32) for x in own]
+                    columns = {"first": lists([x[: len(x) - n + 1] for x, n in zip(half, need)]),
+                               "last": lists([x[max(0, n - 1) :] for x, n in zip(half, need)])}
+                yield pa.record_batch({"doc_id": part.column("doc_id")} | columns)
 
-    columns = "grams array<bigint>" if percent is None else "first array<bigint>, last array<bigint>"
-    return in_arrow(docs.select("doc_id", "text"), sets, f"doc_id bigint, {columns}").dropDuplicates(["doc_id"])
+    columns = "grams array<bigint>" if percent is None else "first array<int>, last array<int>"
+    return in_arrow(docs.select("doc_id", "text"), sets, f"doc_id bigint, {columns}")
 
 
 def _both(pairs: DataFrame, docs: DataFrame, *how: int) -> DataFrame:
     """``pairs`` (a, b) with the n-grams of ``a`` in ``x`` and of ``b`` in ``y``."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(_sets(only_ids(docs, ids), *how), "gram-sets")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = _sets(split_by_ids(docs, ids)[0], *how)
     of = lambda key, out: sets.select(F.col("doc_id").alias(key), F.struct(*sets.columns[1:]).alias(out))
     return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b")
 
@@ -138,7 +141,7 @@ def _similar(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     prefixes, then, for the few pairs that pass, the full sets."""
     close = _both(pairs, docs, width, percent).where(F.arrays_overlap("x.first", "y.first") & F.arrays_overlap("x.last", "y.last"))
     shared = F.size(F.array_intersect("x.grams", "y.grams"))
-    return (_both(stored(close.select("a", "b"), "gram-close"), docs, width)
+    return (_both(stored(close.select("a", "b").distinct(), "gram-close"), docs, width)
             .where(100 * shared >= percent * (F.size("x.grams") + F.size("y.grams") - shared)).select("a", "b"))
 
 
