@@ -8,10 +8,14 @@ one commit; state-shaped outputs are written as batch-id versions.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventworks import session
 from eventworks.operators import topics as T
+from eventworks.operators.ordering import position
 from eventworks.plans.topic_jobs import relay_clean_records, split_ok_bad
 from eventworks.sources.tables import MESSAGE_SCHEMA, stream_table
 from eventworks.streaming import runner
@@ -114,59 +118,61 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
 
     State lives under ``root``: ``positions/v=<n>`` is the position table
     after batch n (``v=0`` holds the group's resume positions) and
-    ``batches/v=<n>`` batch n's records. Batch n+1 is computed only from
-    positions n (the first ``max_records`` pending records by offset, then
-    partition), written, and then positions n+1 are written; positions are
-    the commit. A restart picks up at the newest committed positions and
-    recomputes the same next batch, replacing any half-written copy, so no
-    record is lost or written twice. Returns the number of committed batches.
-
-    The records still pending when the run starts are persisted once (and
-    recomputed from the scan if an executor is lost), so each batch is a
-    top-``max_records`` selection, not a new scan. Positions have one row per
-    log partition.
+    ``batches/v=<n>`` batch n's records. A batch is written first, then its
+    positions, which are the commit: a restart goes on from the newest
+    positions and replaces a batch that was not committed, so no record is
+    lost or written twice. Partitions that have appeared since the last run
+    start where the group's own commits or ``reset`` say. Returns the number
+    of the last committed batch.
+
+    Each run divides what is pending into batches in one pass and stores them
+    as folders (``pending/run=<number>``); a batch then reads its own folder
+    only. It takes an equal number of records from every partition, in offset
+    order. Positions have one row per log partition.
 
     This loop serves stores without a streaming offset source. On Kafka, the
     same job is a stream with ``startingOffsets`` from the saved positions,
     ``maxOffsetsPerTrigger`` and a checkpoint.
     """
-    from pyspark import StorageLevel
-
     pos_root, batch_root = f"{root}/positions", f"{root}/batches"
+    table = lambda: spark.createDataFrame([(*p, start) for p, start in at.items()], POSITION_SCHEMA)
+    msgs = T.select_topics(msgs, names=[topic])
     n = runner.latest_version(spark, pos_root)
+    at: dict[tuple[str, int], int] = {}
+    if n is not None:
+        at = {(r["topic"], r["partition"]): r["start"] for r in positions(spark, root).collect()}
+    unseen = msgs.join(F.broadcast(table()), T.P, "left_anti")
+    new = {(r["topic"], r["partition"]): r["start"]
+           for r in T.resume_starts(unseen, offsets, group, [topic], reset).collect()}
+    at |= new
     if n is None:
-        start = T.resume_starts(msgs, offsets, group, [topic], reset)
-        runner.write_version(start, pos_root, 0)
         n = 0
-    first = spark.read.schema(POSITION_SCHEMA).parquet(runner.version_path(pos_root, n))
-    pending = (T.select_topics(msgs, names=[topic]).select("topic", "partition", "offset", "value")
-               .join(first, T.P).where(F.col("offset") >= F.col("start")).drop("start")
-               .persist(StorageLevel.MEMORY_AND_DISK))
-    # Positions have one row per log partition; carry them between batches.
-    positions_now = {(r["topic"], r["partition"]): r["start"] for r in first.collect()}
-    done = 0
-    try:
-        while stop_after is None or done < stop_after:
-            pos = spark.createDataFrame(
-                [(t, p, s) for (t, p), s in positions_now.items()], POSITION_SCHEMA)
-            left = pending.join(F.broadcast(pos), T.P).where(F.col("offset") >= F.col("start")).drop("start")
-            batch = (left.orderBy("offset", "partition").limit(max_records)
-                     .persist(StorageLevel.MEMORY_AND_DISK))
-            try:
-                runner.write_version(batch, batch_root, n + 1)
-                moved = batch.groupBy(*T.P).agg((F.max("offset") + 1).alias("_next")).collect()
-            finally:
-                batch.unpersist()
-            if not moved:
-                break
-            for r in moved:
-                positions_now[(r["topic"], r["partition"])] = r["_next"]
-            runner.write_version(spark.createDataFrame(
-                [(t, p, s) for (t, p), s in positions_now.items()], POSITION_SCHEMA), pos_root, n + 1)
-            n += 1
-            done += 1
-    finally:
-        pending.unpersist()
+        runner.write_version(table(), pos_root, n)
+    elif new:  # saved at once, with an empty batch
+        n += 1
+        runner.write_version(spark.createDataFrame([], BATCH_SCHEMA), batch_root, n)
+        runner.write_version(table(), pos_root, n)
+
+    # With more partitions than records in a batch, partitions take turns.
+    turns = -(-len(at) // max_records)
+    rows = [(*p, at[p], i // max_records) for i, p in enumerate(sorted(at))]
+    starts = spark.createDataFrame(rows, f"{POSITION_SCHEMA}, turn INT")
+    each = max(1, max_records // max(1, len(at)))
+    pending = (msgs.select("topic", "partition", "offset", "value").join(F.broadcast(starts), T.P)
+               .where(F.col("offset") >= F.col("start")))
+    planned = position(pending, T.P, "offset", "place").withColumn(
+        "batch", F.floor(F.col("place") / each) * turns + F.col("turn"))
+    plan = f"{root}/pending/run={time.time_ns():020d}"
+    (planned.select("topic", "partition", "offset", "value", "batch").repartition("batch")
+     .write.partitionBy("batch").parquet(plan))
+    folders = (f for f in session.list_children(spark, plan) if f.startswith("batch="))
+    for folder in sorted(folders, key=lambda f: int(f.removeprefix("batch=")))[:stop_after]:
+        batch = spark.read.schema(BATCH_SCHEMA).parquet(f"{plan}/{folder}")
+        runner.write_version(batch, batch_root, n + 1)
+        for r in batch.groupBy(*T.P).agg((F.max("offset") + 1).alias("next")).collect():
+            at[r["topic"], r["partition"]] = r["next"]
+        runner.write_version(table(), pos_root, n + 1)
+        n += 1
     return n
 
 
