@@ -170,35 +170,45 @@ def transform_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Start and reject volumes per log day and host, with unusual ones flagged."""
+    return volume_anomalies(raw_events(spark, tables_dir), threshold)
+
+
+def volume_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Flag (log day, host) pairs whose start or reject volume is unusual.
 
     Each host's usual daily volume is learned as the median over its days,
-    with the median absolute deviation (MAD) as its spread; a day is flagged
-    when the robust z-score ``0.6745 * (x - median) / MAD`` of its starts or
-    its rejects exceeds ``threshold`` in size. A MAD of 0 counts as 1 so that
-    a perfectly steady host is flagged only by a real jump. Rows: one per
-    (logtime, host) seen, null hosts forming one group.
+    with the median absolute deviation (MAD) as its spread. A spread counts as
+    no less than what chance alone gives a count of that size (the square root
+    of the median), so that small hosts aren't flagged for a few lines more
+    or less. A day is flagged when ``0.6745 * (x - median) / spread`` of its
+    starts or its rejects exceeds ``threshold`` in size.
+
+    A byte-order mark before the date is ignored; lines without a date as
+    first token are left out. Rows: one per host (null is one) and day from
+    the host's first to the last day of the whole log, so that a host which
+    falls silent shows with zero lines.
     """
-    c = ops.classify(raw_events(spark, tables_dir))
-    daily = c.groupBy(F.col("_logtime").alias("logtime"),
-                      F.col("headers").getItem("host").alias("host")).agg(
-        F.count(F.when(F.col("_reason").isNull(), 1)).alias("starts"),
-        F.count(F.when(F.col("_reason").isNotNull(), 1)).alias("rejects"),
-    )
+    c = ops.classify(events)
+    day = F.regexp_extract("_logtime", "^\ufeff*([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
+    counts = (c.select(F.try_to_date(day, "yyyy-MM-dd").alias("day"), F.col("headers").getItem("host").alias("host"), "_reason")
+              .where(F.col("day").isNotNull()).groupBy("day", "host")
+              .agg(F.count_if(F.col("_reason").isNull()).alias("starts"), F.count("_reason").alias("rejects")))
+    last = counts.agg(F.max("day")).scalar()
+    every = counts.groupBy("host").agg(F.min("day").alias("first")).select(
+        F.explode(F.sequence("first", last)).alias("day"), "host", F.lit(0).cast("bigint").alias("starts"), F.lit(0).cast("bigint").alias("rejects"))
+    scored = counts.unionByName(every).groupBy("day", "host").agg(F.sum("starts").alias("starts"), F.sum("rejects").alias("rejects"))
     by_host = Window.partitionBy("host")
-    scored = daily
     for m in ("starts", "rejects"):
-        med = F.percentile_approx(m, 0.5, 10000).over(by_host)
-        scored = scored.withColumn(f"{m}_median", med)
+        median = F.percentile_approx(m, 0.5, 10000).over(by_host)
+        scored = scored.withColumn(f"{m}_median", median)
         mad = F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_median")), 0.5, 10000).over(by_host)
         scored = scored.withColumn(f"{m}_mad", mad)
-        scored = scored.withColumn(
-            f"{m}_z",
-            F.lit(0.6745) * (F.col(m) - F.col(f"{m}_median"))
-            / F.greatest(F.col(f"{m}_mad").cast("double"), F.lit(1.0)),
-        )
+        chance = 0.6745 * F.sqrt(f"{m}_median")
+        scored = scored.withColumn(f"{m}_z", 0.6745 * (F.col(m) - F.col(f"{m}_median"))
+                                   / F.greatest(F.col(f"{m}_mad").cast("double"), chance, F.lit(1.0)))
     return scored.select(
-        "logtime", "host", "starts", "rejects",
+        F.date_format("day", "yyyy-MM-dd").alias("logtime"), "host", "starts", "rejects",
         F.round("starts_z", 3).alias("starts_z"), F.round("rejects_z", 3).alias("rejects_z"),
         ((F.abs("starts_z") > threshold) | (F.abs("rejects_z") > threshold)).alias("anomaly"),
     )

@@ -1,6 +1,7 @@
 """Randomized small logs and graphs against plain-Python statements."""
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 
@@ -106,16 +107,34 @@ def test_unfriend_laws_on_random_graphs(spark, seed):
     assert {(r["row_key"], r["qualifier"]) for r in C.edges_unfriend(cells, rev).collect()} == want
 
 
-def test_volume_anomaly_rows_cover_every_line(spark, sf001):
+def test_volume_anomaly_rows_cover_every_dated_line(spark, sf001):
     out = LJ.log_volume_anomalies(spark, sf001)
     rows = out.collect()
     keys = [(r["logtime"], r["host"]) for r in rows]
     assert len(keys) == len(set(keys))
-    total = spark.read.parquet(f"{sf001}/app_logs.parquet").count()
-    assert sum(r["starts"] + r["rejects"] for r in rows) == total
+    lines = [r["body"] for r in spark.read.parquet(f"{sf001}/app_logs.parquet").select("body").collect()]
+    dated = sum(bool(re.match(r"\ufeff*\d{4}-\d\d-\d\d(?=[ \t\n\x0b\f\r]|\Z)", x)) for x in lines)
+    assert sum(r["starts"] + r["rejects"] for r in rows) == dated
     assert all(isinstance(r["anomaly"], bool) for r in rows)
 
 
+def test_volume_spikes_and_silent_days_are_flagged(spark):
+    """Two hosts with about 100 starts a day; the lines are made up."""
+    rnd, rows = random.Random(4), []
+    for host in ("h1", "h2"):
+        for day in range(1, 21):
+            n = rnd.randrange(90, 111)
+            n = {("h1", 7): 400, ("h2", 12): 0, ("h2", 20): 0}.get((host, day), n)
+            mark = "\ufeff" if day % 5 == 0 else ""
+            body = f'{mark}2024-03-{day:02d} 10:00:00.000 [main] INFO  app - {{"app_active":{{"time":1710000000000}}}}'
+            rows += [(body, {"host": host})] * n
+    rows.append(("no date here", {"host": "h1"}))
+    events = spark.createDataFrame(rows, "body string, headers map<string,string>")
+    got = LJ.volume_anomalies(events).collect()
+    assert len(got) == 40
+    assert {(r.host, r.logtime) for r in got if r.anomaly} == {("h1", "2024-03-07"), ("h2", "2024-03-12"), ("h2", "2024-03-20")}
+
+
 def test_housekeeping_and_mutation_batches_are_idempotent(spark, sf001):
     from eventworks.plans import friend_jobs as FJ
     from eventworks.plans import topic_jobs as TJ
