@@ -6,8 +6,8 @@ delivery metadata (``producer_id``, ``sequence``, ``txn_id``). A log
 partition is ``(topic, partition)``; offsets order it.
 
 Per-partition summaries have one row per log partition, so their size is
-bounded by the partition count, not by the data; joins against them are
-broadcast by adaptive execution once their measured size allows. Work that
+bounded by the partition count, not by the data: joins against them are
+broadcast, so that the log itself isn't shuffled. Work that
 depends on order inside a partition goes through ``ordering``, which never
 sorts a whole partition in one task.
 """
@@ -68,8 +68,9 @@ def offset_bounds(msgs: DataFrame) -> DataFrame:
 
 
 def read_range(msgs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Records with ``start <= offset < end`` for each (topic, partition, start, end)."""
-    return (msgs.join(ranges, P)
+    """Records with ``start <= offset < end`` for each (topic, partition, start, end);
+    ``ranges`` has one row per partition."""
+    return (msgs.join(F.broadcast(ranges), P)
             .where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")))
             .drop("start", "end"))
 
@@ -131,7 +132,7 @@ def read_committed(msgs: DataFrame, txns: DataFrame) -> DataFrame:
     s = txn_state(msgs, txns)
     limit = (s.where(F.col("state") == "open").groupBy(*P)
              .agg(F.min("offset").alias("_stable_end")))
-    return (s.join(limit, P, "left")
+    return (s.join(F.broadcast(limit), P, "left")
             .where((F.col("_stable_end").isNull() | (F.col("offset") < F.col("_stable_end")))
                    & F.col("state").isin("none", "committed"))
             .drop("_stable_end", "state"))
@@ -193,7 +194,7 @@ def current_starts(log_starts: DataFrame) -> DataFrame:
 def retain_offset(msgs: DataFrame, log_starts: DataFrame) -> DataFrame:
     """Drop records below their partition's current log start."""
     s = current_starts(log_starts)
-    return (msgs.join(s, P, "left")
+    return (msgs.join(F.broadcast(s), P, "left")
             .where(F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset")))
             .drop("start_offset"))
 
@@ -235,7 +236,7 @@ def resume(msgs: DataFrame, offsets: DataFrame, group: str, topics: Sequence[str
            reset: str = "earliest") -> DataFrame:
     """Records the group has not consumed yet, from its resume positions on."""
     starts = resume_starts(msgs, offsets, group, topics, reset)
-    return (select_topics(msgs, names=topics).join(starts, P)
+    return (select_topics(msgs, names=topics).join(F.broadcast(starts), P)
             .where(F.col("offset") >= F.col("start")).drop("start"))
 
 
