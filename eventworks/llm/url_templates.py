@@ -51,19 +51,24 @@ def path_templates(pages: DataFrame, depth: int = 4, least: int = 20, share: flo
     At each place below a template, a segment stays if it has at least
     ``least`` pages and the part ``share`` of them; all others become ``*``.
     What lies deeper than ``depth`` becomes ``**``.
+
+    Places and segments are counted by 64-bit hashes. The segments that stay
+    are written as a table of their own: while it is small, Spark broadcasts
+    it, and the pages aren't shuffled.
     """
     out = pages.withColumn("_segs", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
     for k in range(depth):
-        out = out.withColumn("_seg", F.get("_segs", F.lit(k)))
-        counts = out.where("_seg is not null").groupBy("host", "template", "_seg").count()
-        total = counts.groupBy("host", "template").agg(F.sum("count").alias("_all"))
-        stays = (counts.join(total, ["host", "template"]).where((F.col("count") >= least) & (F.col("count") >= share * F.col("_all")))
-                 .select("host", "template", "_seg", F.lit(True).alias("_stays")))
+        out = (out.withColumn("_seg", F.get("_segs", F.lit(k))).withColumn("_place", F.xxhash64("host", "template"))
+               .withColumn("_node", F.xxhash64("host", "template", "_seg")))
+        here = out.where("_seg is not null")
+        total = here.groupBy("_place").agg(F.count(F.lit(1)).alias("_all")).where(F.col("_all") >= least)
+        often = here.groupBy("_place", "_node").count().where(F.col("count") >= least)
+        stays = often.join(total, "_place").where(F.col("count") >= share * F.col("_all")).select("_node", F.lit(True).alias("_stays"))
         name = F.concat("template", F.lit("/"), F.when(F.col("_stays"), F.col("_seg")).otherwise("*"))
         deeper = F.col("_seg").isNotNull()
-        out = (out.join(stays, ["host", "template", "_seg"], "left")
+        out = (out.join(stored(stays, "url-segments"), "_node", "left")
                .withColumn("parent", F.when(deeper, F.col("template")).otherwise(F.col("parent")))
-               .withColumn("template", F.when(deeper, name).otherwise(F.col("template"))).drop("_stays", "_seg"))
+               .withColumn("template", F.when(deeper, name).otherwise(F.col("template"))).drop("_stays", "_seg", "_place", "_node"))
     return out.withColumn("template", F.when(F.size("_segs") > depth, F.concat("template", F.lit("/**"))).otherwise(F.col("template"))).drop("_segs")
 
 
@@ -104,5 +109,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: fl
     rows = stored(path_templates(rows), "url-templates")
     by_template = F.when(F.col("purity") >= threshold, "allow").otherwise("block")
     verdict = F.when(F.col("good"), "allow").when(~F.col("good"), "block").otherwise(by_template)
-    return (rows.join(template_purity(rows), ["host", "parent", "template"])
+    return (rows.join(stored(template_purity(rows), "url-purity"), ["host", "parent", "template"])
             .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "template", "purity"))
