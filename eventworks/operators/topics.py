@@ -68,9 +68,18 @@ def offset_bounds(msgs: DataFrame) -> DataFrame:
 
 
 def read_range(msgs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Records with ``start <= offset < end`` for each (topic, partition, start, end);
-    ``ranges`` has one row per partition."""
-    return (msgs.join(F.broadcast(ranges), P)
+    """Records with ``start <= offset < end`` for each (topic, partition, start, end).
+
+    ``ranges`` has one row per partition. It is worked out first, so that the
+    smallest start and the largest end are known numbers when the log is read
+    and Parquet skips the row groups outside them.
+    """
+    rows = ranges.collect()
+    if not rows:
+        return msgs.where(F.lit(False))
+    ranges = msgs.sparkSession.createDataFrame(rows, ranges.schema)
+    low, high = min(r["start"] for r in rows), max(r["end"] for r in rows)
+    return (msgs.where((F.col("offset") >= low) & (F.col("offset") < high)).join(F.broadcast(ranges), P)
             .where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")))
             .drop("start", "end"))
 
