@@ -133,10 +133,10 @@ def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000, check
     light_scored = (light.join(via_hubs, ["a", "c"], "left")
                     .select("a", "c", (F.col("light") + F.coalesce(F.col("heavy"), F.lit(0))).alias("score")))
 
-    hub_sets = my_hubs.groupBy("a").agg(F.sort_array(F.collect_list("h")).alias("hset"))
-    set_ids = hub_sets.select("hset").distinct().withColumn(
-        "sid", F.dense_rank().over(Window.orderBy("hset")))
-    user_sets = hub_sets.join(set_ids, "hset").select("a", "sid")
+    hub_sets = (my_hubs.groupBy("a").agg(F.sort_array(F.collect_list("h")).alias("hset"))
+                .withColumn("sid", F.sha2(F.to_json("hset"), 256)))
+    set_ids = hub_sets.select("sid", "hset").distinct()
+    user_sets = hub_sets.select("a", "sid")
     reach = (set_ids.select("sid", F.explode("hset").alias("h"))
              .join(hub_links, "h").where(F.col("c") != F.col("h"))
              .groupBy("sid", "c").agg(F.count(F.lit(1)).alias("score")))
