@@ -18,7 +18,7 @@ from eventworks.sources.tables import read_table
 
 def friend_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current friend table (newest version per cell), not written."""
-    return C.current_cells(read_table(spark, tables_dir, "friend_cells", spread_scan=True))
+    return C.current_cells(read_table(spark, tables_dir, "friend_cells"))
 
 
 def mutations(spark: SparkSession, tables_dir: str) -> DataFrame:

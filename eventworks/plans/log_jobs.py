@@ -252,7 +252,7 @@ def log_ingest_daily(spark: SparkSession, tables_dir: str, root: str | None = No
     quarantine in ``root`` (a new folder by default), and read the table back.
     """
     root = root or session.new_folder(spark, "log_ingest_daily")
-    land_daily(read_raw_events(spark, table_path(tables_dir, "app_logs"), spread_scan=False), root, batch)
+    land_daily(read_raw_events(spark, table_path(tables_dir, "app_logs")), root, batch)
     return read_landed(spark, root)
 
 

@@ -34,7 +34,7 @@ def _ts(t: datetime) -> Column:
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_messages", spread_scan=True)
+    return read_table(spark, tables_dir, "topic_messages")
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

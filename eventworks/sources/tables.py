@@ -46,35 +46,16 @@ MUTATION_SCHEMA = T.StructType([
 ])
 
 
-def under_partitioned(df: DataFrame) -> bool:
-    """True when ``df`` has fewer partitions than the cluster has cores."""
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
-
-    Large inputs arrive as many files and row groups and are left alone. A
-    table stored as one big row group would otherwise be parsed by a single
-    task; a spread costs one shuffle and lets every core work.
-    """
-    if not under_partitioned(df):
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_scan: bool = False) -> DataFrame:
-    """Read table ``name`` from ``folder``; ``spread_scan`` applies ``spread``."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_scan else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from ``folder``."""
+    return spark.read.parquet(table_path(folder, name))
 
 
-def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet", spread_scan: bool = True) -> DataFrame:
+def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw collector events as ``body STRING, headers MAP<STRING,STRING>``.
 
     ``fmt='parquet'`` reads a table of events with a declared schema;
@@ -86,8 +67,7 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet", spread
             F.col("value").alias("body"),
             F.create_map().cast("map<string,string>").alias("headers"),
         )
-    df = spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
-    return spread(df) if spread_scan else df
+    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
@@ -102,11 +82,8 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
-        # One file is one batch read by one task: spread it round robin so
-        # that every core parses its share, as ``spread`` does for batch scans.
         parent, name = path.rstrip("/").rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(parent)
-        return stream.repartition(spark.sparkContext.defaultParallelism)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
