@@ -4,8 +4,9 @@ Per host, paths form a tree of segments. Frequent segments stay as they are;
 the others at the same place become a wildcard, so that page numbers and
 titles collapse into one template. Sibling templates whose labels don't differ
 more than chance are merged. A template is rejected if the smoothed share of
-good pages among its labelled ones is low; it borrows from its host, and the
-host from the whole table.
+good pages among its labelled ones is low; it borrows from its host. There,
+pages without a label count as good: rules are mostly written against bad
+pages, so that their verdicts alone say little about the others.
 """
 
 from __future__ import annotations
@@ -45,12 +46,12 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return rule, verdict
 
 
-def path_templates(pages: DataFrame, depth: int = 4, least: int = 20, share: float = 0.02) -> DataFrame:
+def path_templates(pages: DataFrame, depth: int = 4, least: int = 20, share: float = 0.02, named: Sequence[str] = ()) -> DataFrame:
     """``pages`` (with ``host`` and ``path``) and ``parent`` and ``template``.
 
     At each place below a template, a segment stays if it has at least
-    ``least`` pages and the part ``share`` of them; all others become ``*``.
-    What lies deeper than ``depth`` becomes ``**``.
+    ``least`` pages and the part ``share`` of them, or if it is in ``named``;
+    all others become ``*``. What lies deeper than ``depth`` becomes ``**``.
 
     Places and segments are counted by 64-bit hashes. The segments that stay
     are written as a table of their own: while it is small, Spark broadcasts
@@ -64,7 +65,7 @@ def path_templates(pages: DataFrame, depth: int = 4, least: int = 20, share: flo
         total = here.groupBy("_place").agg(F.count(F.lit(1)).alias("_all")).where(F.col("_all") >= least)
         often = here.groupBy("_place", "_node").count().where(F.col("count") >= least)
         stays = often.join(total, "_place").where(F.col("count") >= share * F.col("_all")).select("_node", F.lit(True).alias("_stays"))
-        name = F.concat("template", F.lit("/"), F.when(F.col("_stays"), F.col("_seg")).otherwise("*"))
+        name = F.concat("template", F.lit("/"), F.when(F.col("_stays") | F.col("_seg").isin(*named), F.col("_seg")).otherwise("*"))
         deeper = F.col("_seg").isNotNull()
         out = (out.join(stored(stays, "url-segments"), "_node", "left")
                .withColumn("parent", F.when(deeper, F.col("template")).otherwise(F.col("parent")))
@@ -78,17 +79,19 @@ def template_purity(pages: DataFrame, smoothing: float = 5.0, z: float = 1.96) -
 
     A template whose share differs from that of all its siblings together by
     less than ``z`` standard errors is merged with the others of which this
-    holds. ``smoothing`` is the number of pages that the level above counts as.
+    holds. One without labels stays alone and has the share of its host, all of
+    whose pages count as good unless labelled otherwise. ``smoothing`` is the
+    number of pages that the host's share counts as, and that of good pages
+    added to each host.
     """
     leaf = pages.groupBy("host", "parent", "template").agg(
-        F.count("good").alias("n"), F.count_if("good").alias("g"))
+        F.count("good").alias("n"), F.count_if("good").alias("g"), F.count(F.lit(1)).alias("pages"))
     over = lambda *by: leaf.groupBy(*by).agg(F.sum("n").alias("n_"), F.sum("g").alias("g_"))
-    world = over(F.lit(0).alias("_k")).select("_k", ((F.col("g_") + smoothing / 2) / (F.col("n_") + smoothing)).alias("p0"))
-    hosts = (over("host").withColumn("_k", F.lit(0)).join(F.broadcast(world), "_k")
-             .select("host", ((F.col("g_") + smoothing * F.col("p0")) / (F.col("n_") + smoothing)).alias("p1")))
+    bad = F.sum(F.col("n") - F.col("g"))
+    hosts = leaf.groupBy("host").agg((1 - bad / (F.sum("pages") + smoothing)).alias("p1"))
     siblings = over("host", "parent")
     p, q = F.try_divide("g", "n"), F.try_divide("g_", "n_")
-    alike = F.coalesce(F.abs(p - q) <= z * F.sqrt(F.try_divide(q * (1 - q), F.col("n"))), F.lit(True))
+    alike = F.coalesce(F.abs(p - q) <= z * F.sqrt(F.try_divide(q * (1 - q), F.col("n"))), F.lit(False))
     marked = leaf.join(siblings, ["host", "parent"]).withColumn("branch", F.when(alike, F.lit("~")).otherwise(F.col("template"))).drop("n_", "g_")
     merged = marked.groupBy("host", "parent", "branch").agg(F.sum("n").alias("n_"), F.sum("g").alias("g_"))
     return (marked.join(merged, ["host", "parent", "branch"]).join(hosts, "host")
@@ -106,7 +109,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], threshold: fl
     rows = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     rule, says = longest_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumn("rule", rule).withColumn("good", says == "allow")
-    rows = stored(path_templates(rows), "url-templates")
+    # a rule's verdict says nothing about the sections beside the one it names
+    named = sorted({part for text, _ in rules for part in text.split("/")[1:] if part})
+    rows = stored(path_templates(rows, named=named), "url-templates")
     by_template = F.when(F.col("purity") >= threshold, "allow").otherwise("block")
     verdict = F.when(F.col("good"), "allow").when(~F.col("good"), "block").otherwise(by_template)
     return (rows.join(stored(template_purity(rows), "url-purity"), ["host", "parent", "template"])
