@@ -26,13 +26,29 @@ def unit_vectors(rows: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def choose_pivots(vectors: DataFrame, most: int, seed: int = 1) -> np.ndarray:
+def apart(points: np.ndarray, nearest: float) -> np.ndarray:
+    """Those of the unit vectors ``points`` that have a cosine below
+    ``nearest`` with all that were kept before them."""
+    near, keep = points @ points.T >= nearest, np.ones(len(points), bool)
+    for i in range(len(points)):
+        if keep[i]:
+            keep[i + 1 :] &= ~near[i, i + 1 :]
+    return points[keep]
+
+
+def choose_pivots(vectors: DataFrame, most: int, least: float, seed: int = 1) -> np.ndarray:
     """Reference points: a sample of the vectors, chosen by a hash of them.
-    Their number grows as four times the square root of that of the vectors,
-    up to ``most``."""
+    The sample grows as four times the square root of the number of vectors,
+    up to ``most``.
+
+    No two pivots are near copies of each other. A large group of near copies
+    would otherwise have many, and which of them are nearest to a member would
+    depend on little but chance. The margin of 0.1 below ``least`` also thins
+    groups in which only some pairs are linked.
+    """
     n = min(most, int(4 * vectors.count() ** 0.5) + 1)
     rows = vectors.select("embedding").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(n).collect()
-    return unit_vectors(pa.array([r[0] for r in rows], pa.list_(pa.float64()))) if rows else np.zeros((0, 1))
+    return apart(unit_vectors(pa.array([r[0] for r in rows], pa.list_(pa.float64()))), least - 0.1) if rows else np.zeros((0, 1))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -88,7 +104,8 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, nearest: int = 8, share
     """
     everything = vectors.select("vec_id")
     rows = usable(vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))).dropDuplicates(["vec_id"])
-    pivots = rows.sparkSession.sparkContext.broadcast(choose_pivots(rows, most_pivots))
+    pivots = rows.sparkSession.sparkContext.broadcast(choose_pivots(rows, most_pivots, least))
+    shared = min(shared, len(pivots.value))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k = min(nearest, len(pivots.value))

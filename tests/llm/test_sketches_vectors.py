@@ -62,3 +62,15 @@ def test_links_of_vectors(spark):
     assert all(got[5000 + i].n_links == 0 and got[5000 + i].kept for i in range(len(odd)))
     assert len({got[i + 5].component_id for i in range(210, 410)}) <= 5
     assert link_vectors(vectors.limit(0)).count() == 0
+
+
+def test_links_in_a_large_group_of_near_copies(spark):
+    rnd = np.random.RandomState(4)
+    x = np.concatenate([rnd.normal(size=(1600, 64)), rnd.normal(size=(1, 64)) + rnd.normal(0, 0.25, (800, 64))])
+    u = x / np.linalg.norm(x, axis=1)[:, None]
+    for lo in (0, 1600):  # with other vectors, and alone
+        rows = [(i, [float(v) for v in x[i]]) for i in range(lo, len(x))]
+        got = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()}
+        true = (u[lo:] @ u[lo:].T >= 0.9).sum(1) - 1
+        found = np.array([got[i] for i in range(lo, len(x))])
+        assert true.sum() > 500_000 and (found <= true).all() and found.sum() >= 0.9 * true.sum()
