@@ -21,17 +21,20 @@ from eventworks.sources.tables import read_table
 #: Host and path in one string, and what to do with such pages.
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
-#: Target shares; sources count alike within a language.
-MIX_WEIGHTS = {"domain": {"notes": 0.2, "articles": 0.6, "books": 0.2}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}}
+#: Target shares; sources count alike within a language. All other languages
+#: and documents without one count together, so that they don't displace these.
+MIX_WEIGHTS = {"domain": {"notes": 0.2, "articles": 0.6, "books": 0.2}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1, "other": 0.01}}
 
 SHARDS = 24
 
 
 def mix_levels() -> dict[str, Column]:
-    """Domain, told by the length of a text, then language, then source."""
+    """Domain, told by the length of a text, then language (``other`` if it has
+    no target share), then source."""
     size = F.length("text")
     domain = F.when(size >= 20_000, "books").when(size >= 1_000, "articles").otherwise("notes")
-    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+    lang = F.when(F.col("lang").isin(*MIX_WEIGHTS["lang"]), F.col("lang")).otherwise("other")
+    return {"domain": domain, "lang": lang, "source": F.col("source")}
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +90,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that the target mix takes, and how often."""
     docs = mix(read_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS)
-    return docs.select("doc_id", *(c.alias(n) for n, c in mix_levels().items()), count_words(F.col("text")).alias("tokens"), "copies")
+    return docs.select("doc_id", mix_levels()["domain"].alias("domain"), "lang", "source", count_words(F.col("text")).alias("tokens"), "copies")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

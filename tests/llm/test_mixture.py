@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from eventworks.llm.jobs import MIX_WEIGHTS, mix_levels
 from eventworks.llm.mixture import leaf_budgets, mix, repeat_copies
 
 
@@ -53,3 +54,12 @@ def test_documents_follow_the_budget(spark):
     assert repeat_copies(got).count() == got.agg(F.sum("copies_")).first()[0]
     assert sorted(got.collect()) == sorted(mix(docs.repartition(3), {"lang": F.col("lang")}, {"lang": {"en": 1, "fr": 2, "?": 1}}, 1.0, 2).collect())
     assert mix(docs.limit(0), {"lang": F.col("lang")}, {}).count() == 0
+
+
+def test_target_shares_hold_beside_other_languages(spark):
+    langs = ["en"] * 6 + ["de", "de", "fr", "fr", "es", "es", None, None, "it", "pt", "", "nl"]
+    docs = spark.createDataFrame([(i, "w " * 10, langs[i % 18], "web") for i in range(3600)], "doc_id bigint, text string, lang string, source string")
+    got = {r[0]: r[1] for r in mix(docs, mix_levels(), MIX_WEIGHTS).groupBy("lang").agg(F.sum("copies")).collect()}
+    total = sum(got.values())
+    for lang, share_ in (("en", 0.5), ("de", 0.2), ("fr", 0.2), ("es", 0.1)):
+        assert got[lang] / total == pytest.approx(share_, abs=0.01)
