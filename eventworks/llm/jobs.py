@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventworks.llm.chat_snapshots import maximal_conversations, render
 from eventworks.llm.language_id import identify, train
+from eventworks.llm.lexical_search import search
 from eventworks.llm.mixture import count_words, mix
 from eventworks.llm.ngram_join import near_copies
 from eventworks.llm.paragraph_sketch import compare_with_edits
@@ -15,6 +16,7 @@ from eventworks.llm.pivot_index import link_vectors
 from eventworks.llm.repeated_spans import remove_repeats
 from eventworks.llm.shards import assign, group_links
 from eventworks.llm.tables import stored
+from eventworks.llm.token_counts import count_tokens
 from eventworks.llm.url_templates import judge_urls
 from eventworks.sources.tables import read_table
 
@@ -27,6 +29,9 @@ MIX_WEIGHTS = {"domain": {"notes": 0.2, "articles": 0.6, "books": 0.2}, "lang":
 
 SHARDS = 24
 
+#: Longer texts don't fit a training example.
+TOKEN_LIMIT = 4096
+
 
 def mix_levels() -> dict[str, Column]:
     """Domain, told by the length of a text, then language (``other`` if it has
@@ -104,3 +109,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def compared_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a training example."""
+    counts = count_tokens(read_table(spark, folder, "documents"), default_model())
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
