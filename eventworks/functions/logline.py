@@ -76,6 +76,13 @@ def payload_schema(attr_fields: tuple[str, ...] = (), full: bool = False) -> str
     return f"STRUCT<{', '.join(parts)}>"
 
 
+def log_day(logtime: Column) -> Column:
+    """The log day as a DATE: the first token without leading byte-order
+    marks, if that is a real day of years 1 to 9999 written ``yyyy-MM-dd``."""
+    day = F.try_to_date(F.regexp_extract(logtime, "^\ufeff*([0-9]{4}-[0-9]{2}-[0-9]{2})\\z", 1), "yyyy-MM-dd")
+    return F.when(F.year(day) >= 1, day)
+
+
 #: JSON as the standard has it: no single quotes, NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

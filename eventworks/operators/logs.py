@@ -68,6 +68,12 @@ def log_clean(df: DataFrame) -> DataFrame:
     return classify(df).where(F.col("_reason").isNull()).select(_clean_projection())
 
 
+def log_clean_with(df: DataFrame, attr_fields: tuple[str, ...]) -> DataFrame:
+    """``log_clean`` with some of the payload's ``attr`` fields as columns."""
+    return classify(df, attr_fields).where(F.col("_reason").isNull()).select(
+        *_clean_projection(), *[attr(f).alias(f) for f in attr_fields])
+
+
 def log_rejects(df: DataFrame) -> DataFrame:
     """Lines that cleaning drops, headers tagged ``unknown``, with the reason."""
     return classify(df).where(F.col("_reason").isNotNull()).select(

@@ -333,3 +333,54 @@ def decoded_profiles(latest: DataFrame) -> DataFrame:
         FR.frame_user_id(F.col("value")).alias("user_id"),
         FR.frame_name(F.col("value")).alias("username"),
         "partition", "offset", "timestamp")
+
+
+def profile_history(msgs: DataFrame, large: int | None = None) -> DataFrame:
+    """Which profile each key had from when to when: ``uid, valid_from,
+    valid_to, user_id, username``.
+
+    At any instant the rows that cover it are those of ``decoded_profiles`` of
+    ``latest_per_key`` over the records up to then. ``valid_to`` is exclusive,
+    and null for a profile that still holds. A record that repeats the profile
+    starts no row; a deletion or an undecodable value leaves a gap.
+
+    Timestamps may fall while offsets rise. A record whose partition has a
+    later one with the same or an older time never takes effect; the others
+    follow each other in time, and of several partitions the higher one wins a
+    tie. Keys with more than ``large`` records are cut into parts.
+    """
+    keyed = msgs.where(F.col("key").isNotNull()).select("key", "partition", "offset", "timestamp", "value")
+    keyed = ordering.beside(keyed, ["key", "partition"], "offset", F.col("timestamp"), "_later", "least_after", large)
+    effective = keyed.where(F.col("_later").isNull() | (F.col("timestamp") < F.col("_later")))
+    value = F.col("value")
+    profile = F.when(FR.frame_is_valid(value), F.struct(FR.frame_user_id(value).alias("user_id"), FR.frame_name(value).alias("username")))
+    states = effective.groupBy("key", "timestamp").agg(F.max_by(F.struct(profile.alias("profile")), "partition").alias("state"))
+    states = ordering.beside(states, ["key"], "timestamp", F.col("state"), "_before", "before", large)
+    changes = states.where(F.col("_before").isNull() | ~F.col("_before.profile").eqNullSafe(F.col("state.profile")))
+    spans = ordering.beside(changes, ["key"], "timestamp", F.col("timestamp"), "valid_to", "after", large)
+    return spans.where(F.col("state.profile").isNotNull()).select(
+        FR.text_of(F.col("key")).alias("uid"), F.col("timestamp").alias("valid_from"), "valid_to",
+        "state.profile.user_id", "state.profile.username")
+
+
+def catchup(msgs: DataFrame, offsets: DataFrame, size: int) -> DataFrame:
+    """Per row of ``consumer_lag``: ``pending`` records at or above the place
+    where the group reads on, and the ``batches`` of at most ``size`` records
+    that they fill. Missing offsets hold no record, so ``pending`` may be less
+    than ``lag``.
+
+    The log is read once for all groups. Each record counts for the range
+    between two groups' places that it lies in, and a group's pending records
+    are those of all ranges from its own place on.
+    """
+    lag = consumer_lag(msgs, offsets).withColumn("_start", F.col("end_offset") - F.col("lag"))
+    starts = lag.groupBy(*P).agg(F.array_sort(F.collect_set("_start")).alias("_starts"))
+    passed = F.size(F.filter("_starts", lambda start: start <= F.col("offset")))
+    counts = msgs.select(*IDS).join(F.broadcast(starts), P).groupBy(*P, passed.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
+    # ranges without a record count too, as places that groups start from
+    every = starts.select(*P, F.posexplode("_starts").alias("_range", "_start")).withColumn("_range", F.col("_range") + 1)
+    onward = Window.partitionBy(*P).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, 0)
+    pending = every.join(counts, [*P, "_range"], "left").select(
+        *P, "_start", F.coalesce(F.sum("_n").over(onward), F.lit(0)).alias("pending"))
+    return lag.join(pending, [*P, "_start"]).select(
+        "group_id", *P, "lag", "pending", F.ceil(F.col("pending") / F.lit(size)).cast("bigint").alias("batches"))

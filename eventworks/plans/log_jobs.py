@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from eventworks import session
 from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
+from eventworks.operators import usage
 from eventworks.operators.chain import transform_chain as run_chain
 from eventworks.operators.joins import left_join_nullable
-from eventworks.sources.tables import read_raw_events, read_table, table_path
+from eventworks.sources.tables import read_raw_events, read_table, replace_table, table_path
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,16 +118,39 @@ def user_first_last_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def app_start_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per device, runs of starts without a gap of half an hour."""
+    return usage.sessions(ops.valid_starts(raw_events(spark, tables_dir), ("device_id",)))
+
+
+def _active_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return usage.active_days(ops.valid_starts(raw_events(spark, tables_dir), ("uid",)))
+
+
+def app_start_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by first day, and how many of them came back how much later."""
+    return usage.retention(_active_days(spark, tables_dir))
+
+
+def user_activity_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Daily, weekly and monthly users with new, returned and lapsed ones,
+    written as the new content of the table in ``root`` (by default a new folder)."""
+    return replace_table(usage.activity(_active_days(spark, tables_dir)), root or session.new_folder(spark, "user_activity"))
+
+
 def log_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of (log clock - event time) per log day.
 
     ``percentile_approx`` keeps a bounded sketch per group (rank error about
-    1/accuracy) and always returns observed values.
+    1/accuracy) and always returns observed values. Delays beyond 64 bits count
+    as the largest or smallest 64-bit number.
     """
     c = ops.classify(raw_events(spark, tables_dir)).where(F.col("_reason").isNull())
+    clock, event = L.log_clock_ms(F.col("body")), F.col("_time_ms")
+    farthest = F.when(event < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
     delays = c.select(
         F.col("_logtime").alias("logtime"),
-        (L.log_clock_ms(F.col("body")) - F.col("_time_ms")).alias("delay_ms"),
+        F.when(clock.isNotNull(), F.coalesce(F.try_subtract(clock, event), farthest)).alias("delay_ms"),
     ).where(F.col("delay_ms").isNotNull())
     q = F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy)
     return delays.groupBy("logtime").agg(F.count(F.lit(1)).alias("lines"), q.alias("q")).select(
@@ -185,17 +209,22 @@ def volume_anomalies(events: DataFrame, threshold: float = 3.5) -> DataFrame:
     starts or its rejects exceeds ``threshold`` in size.
 
     A byte-order mark before the date is ignored; lines without a date as
-    first token are left out. Rows: one per host (null is one) and day from
-    the host's first to the last day of the whole log, so that a host which
-    falls silent shows with zero lines.
+    first token are left out. Rows: one per host (null is one) and day with
+    lines, and with zero lines each other day from the host's first to the last
+    day of the log, so that a host which falls silent shows. Days with less
+    than a hundredth of the busiest day's lines don't extend the log: a few
+    lines with a wrong date add no calendar of silent days.
     """
     c = ops.classify(events)
     day = F.regexp_extract("_logtime", "^\ufeff*([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1)
     counts = (c.select(F.try_to_date(day, "yyyy-MM-dd").alias("day"), F.col("headers").getItem("host").alias("host"), "_reason")
               .where(F.col("day").isNotNull()).groupBy("day", "host")
               .agg(F.count_if(F.col("_reason").isNull()).alias("starts"), F.count("_reason").alias("rejects")))
-    last = counts.agg(F.max("day")).scalar()
-    every = counts.groupBy("host").agg(F.min("day").alias("first")).select(
+    total = counts.groupBy("day").agg(F.sum(F.col("starts") + F.col("rejects")).alias("n"))
+    real = total.where(F.col("n") * 100 >= total.agg(F.max("n")).scalar())
+    last = real.agg(F.max("day")).scalar()
+    first = F.greatest(F.min("day"), real.agg(F.min("day")).scalar())
+    every = counts.groupBy("host").agg(first.alias("first")).where(F.col("first") <= last).select(
         F.explode(F.sequence("first", last)).alias("day"), "host", F.lit(0).cast("bigint").alias("starts"), F.lit(0).cast("bigint").alias("rejects"))
     scored = counts.unionByName(every).groupBy("day", "host").agg(F.sum("starts").alias("starts"), F.sum("rejects").alias("rejects"))
     by_host = Window.partitionBy("host")

@@ -18,7 +18,7 @@ from eventworks.operators import logs as log_ops
 from eventworks.operators import topics as T
 from eventworks.operators.ordering import dense_index
 from eventworks.sources import topics as store
-from eventworks.sources.tables import read_raw_events, read_table, table_path
+from eventworks.sources.tables import read_raw_events, read_table, replace_table, table_path
 
 RAW_TOPIC = "app_start_raw"
 CLEAN_TOPIC = "app_start_clean"
@@ -209,6 +209,11 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.consumer_lag(messages(spark, tables_dir), _table(spark, tables_dir, "consumer_offsets"))
 
 
+def consumer_group_catchup(spark: SparkSession, tables_dir: str, size: int = 1000) -> DataFrame:
+    """Batches of ``size`` records that each group has yet to read."""
+    return T.catchup(messages(spark, tables_dir), _table(spark, tables_dir, "consumer_offsets"), size)
+
+
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bytes, distinct keys and busiest key's share per partition."""
     return T.partition_skew(messages(spark, tables_dir))
@@ -266,6 +271,13 @@ def profile_state_table(spark: SparkSession, tables_dir: str, path: str | None =
     return spark.read.parquet(target)
 
 
+def profile_history_build(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write which profile each user had from when to when, as the new content
+    of the table in ``root`` (by default a new folder)."""
+    m = T.select_topics(messages(spark, tables_dir), names=[PROFILE_TOPIC])
+    return replace_table(T.profile_history(m), root or session.new_folder(spark, "profile_history"))
+
+
 def records_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User rows as message bytes: uid key, id-length-name frame value."""
     u = _table(spark, tables_dir, "app_users")

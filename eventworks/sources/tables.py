@@ -8,9 +8,13 @@ cannot change column types downstream.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from eventworks import session
+
 RAW_EVENT_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
     T.StructField("headers", T.MapType(T.StringType(), T.StringType())),
@@ -70,6 +74,24 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
 
 
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the new content of the table in folder ``root`` and
+    read it back.
+
+    Each write is a version of its own (``root/version=<time>``), so readers
+    never see half of one and those still reading an older version can go on.
+    Old versions stay until someone removes them.
+    """
+    df.write.parquet(f"{root}/version={time.time_ns():020d}")
+    return current_version(df.sparkSession, root)
+
+
+def current_version(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    versions = [f"{root}/{v}" for v in session.list_children(spark, root) if v.startswith("version=")]
+    return spark.read.parquet(max(v for v in versions if session.path_exists(spark, f"{v}/_SUCCESS")))
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet dataset read as a stream: every file that lands is new input.

@@ -20,6 +20,7 @@ from eventworks.plans.topic_jobs import relay_clean_records, split_ok_bad
 from eventworks.sources.tables import MESSAGE_SCHEMA, stream_table
 from eventworks.streaming import runner
 
+RELAYED_TOPIC = "app_start_relayed"
 COMPACT_SCHEMA = "partition INT, key BINARY, offset BIGINT, value BINARY, timestamp TIMESTAMP"
 
 
@@ -29,16 +30,24 @@ def _topic_stream(spark: SparkSession, source: str, topic: str, max_files: int |
 
 def relay_clean(spark: SparkSession, source: str, out: str, checkpoint: str,
                 topic: str = "app_start_raw", max_files_per_trigger: int | None = None) -> None:
-    """Consume raw log records, keep those that clean, produce them to ``out``.
+    """Consume raw log records, keep those that clean, produce them to topic
+    ``app_start_relayed`` of the topic store in ``out`` (a folder per topic).
 
     Each output row names its source record (``src_partition``,
     ``src_offset``), so any downstream broker copy can be deduplicated too.
     """
     recs = relay_clean_records(_topic_stream(spark, source, topic, max_files_per_trigger))
-    w = recs.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = (recs.withColumn("topic", F.lit(RELAYED_TOPIC)).writeStream.format("parquet").outputMode("append")
+         .partitionBy("topic").option("checkpointLocation", checkpoint))
     runner.run_available(w, out)
 
 
+def read_relayed(spark: SparkSession, out: str) -> DataFrame:
+    """Committed records of topic ``app_start_relayed``."""
+    schema = "src_partition INT, src_offset BIGINT, key BINARY, value BINARY, logtime STRING, topic STRING"
+    return read_sink(spark, out, schema).where(F.col("topic") == RELAYED_TOPIC).drop("topic")
+
+
 def write_atomic(spark: SparkSession, source: str, out: str, checkpoint: str,
                  topic: str = "app_start_raw", max_files_per_trigger: int | None = None) -> None:
     """Route each record to ``app_start_ok`` or ``app_start_bad`` in one sink.
