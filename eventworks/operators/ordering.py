@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 DEFAULT_RANGE = 1 << 20
 
 #: A group with more rows is cut into ``PARTS`` parts of about equal size.
-LARGE_GROUP = 5_000_000
-PARTS = 256
+LARGE_GROUP = 10_000_000
+PARTS = 128
 
 
 def running_total(df: DataFrame, groups: Sequence[str], order: str, value: Column,
@@ -88,29 +88,40 @@ def next_in_group(df: DataFrame, groups: Sequence[str], order: str, out: str,
             .drop("_rng", "_next_range"))
 
 
-def beside(df: DataFrame, groups: Sequence[str], order: str, value: Column, out: str, which: str,
-           large: int | None = None) -> DataFrame:
-    """Add ``out``, taken from the other rows of the same group by ``order``:
-    ``value`` of the row ``"before"`` or ``"after"`` this one, or the
-    ``"least_after"``, the smallest of all later rows. Null where there are none.
+def cut_large_groups(df: DataFrame, groups: Sequence[str], order: str, large: int | None = None) -> DataFrame | None:
+    """``groups`` and ``_cuts``: where to cut each group of more than ``large``
+    rows into ``PARTS`` parts of about equal size, by any type of ``order``,
+    spread in any way. None if no group is that large.
 
-    ``order`` is unique within a group, and ``value`` is never null. Unlike the
-    functions above, this one takes any type of ``order``, spread in any way:
-    groups of more than ``large`` rows are cut where their own quantiles lie,
-    and each part learns from a small table what stands in the next ones. That
-    table has ``PARTS`` rows for each large group, and of those there are at
-    most one per ``large`` rows.
+    There is at most one such group per ``large`` rows, so the result, worked
+    out at once, stays small.
     """
     groups, large = list(groups), large or LARGE_GROUP
     many = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > large).select(*groups)
     shares = [i / PARTS for i in range(1, PARTS)]
     cuts = (df.join(F.broadcast(many), groups).groupBy(*groups)
             .agg(F.percentile_approx(order, shares, 10000).alias("_cuts")))
-    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
-    staged = df.join(F.broadcast(cuts), groups, "left").withColumn("_v", value).withColumn(
-        "_part", F.when(F.col("_cuts").isNotNull(), below).otherwise(0))
+    rows = cuts.collect()
+    return df.sparkSession.createDataFrame(rows, cuts.schema) if rows else None
+
+
+def beside(df: DataFrame, groups: Sequence[str], order: str, value: Column, out: str, which: str,
+           cuts: DataFrame | None = None) -> DataFrame:
+    """Add ``out``, taken from the other rows of the same group by ``order``:
+    ``value`` of the row ``"before"`` or ``"after"`` this one, or the
+    ``"least_after"``, the smallest of all later rows. Null where there are none.
+
+    ``order`` is unique within a group, and ``value`` is never null. Groups
+    listed in ``cuts`` (see ``cut_large_groups``) are handled part by part, and
+    each part learns from a small table what stands in the next ones.
+    """
+    groups = list(groups)
+    df = df.withColumn("_v", value)
+    if cuts is not None:
+        below = F.size(F.filter("_cuts", lambda cut: cut < F.col(order)))
+        df = df.join(F.broadcast(cuts), groups, "left").withColumn("_part", F.when(F.col("_cuts").isNotNull(), below).otherwise(0))
     by_part = Window.partitionBy(*groups).orderBy("_part")
-    inside = Window.partitionBy(*groups, "_part").orderBy(order)
+    inside = Window.partitionBy(*groups, *(["_part"] if cuts is not None else [])).orderBy(order)
     if which == "before":
         edge, carry, near = F.max_by("_v", order), F.lag("_edge").over(by_part), F.lag("_v").over(inside)
     elif which == "after":
@@ -121,7 +132,9 @@ def beside(df: DataFrame, groups: Sequence[str], order: str, value: Column, out:
         near = F.min("_v").over(inside.rowsBetween(1, Window.unboundedFollowing))
     else:
         raise ValueError(f"unknown neighbour {which!r}")
-    edges = (staged.where(F.col("_cuts").isNotNull()).groupBy(*groups, "_part").agg(edge.alias("_edge"))
+    if cuts is None:
+        return df.withColumn(out, near).drop("_v")
+    edges = (df.where(F.col("_cuts").isNotNull()).groupBy(*groups, "_part").agg(edge.alias("_edge"))
              .select(*groups, "_part", carry.alias("_carry")))
     both = F.least(near, "_carry") if which == "least_after" else F.coalesce(near, "_carry")
-    return staged.join(F.broadcast(edges), [*groups, "_part"], "left").withColumn(out, both).drop("_cuts", "_v", "_part", "_carry")
+    return df.join(F.broadcast(edges), [*groups, "_part"], "left").withColumn(out, both).drop("_cuts", "_v", "_part", "_carry")

@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventworks import session
 from eventworks.functions import frames as FR
 from eventworks.operators import ordering
 from eventworks.operators.joins import left_join_nullable
@@ -350,14 +351,19 @@ def profile_history(msgs: DataFrame, large: int | None = None) -> DataFrame:
     tie. Keys with more than ``large`` records are cut into parts.
     """
     keyed = msgs.where(F.col("key").isNotNull()).select("key", "partition", "offset", "timestamp", "value")
-    keyed = ordering.beside(keyed, ["key", "partition"], "offset", F.col("timestamp"), "_later", "least_after", large)
+    places = ordering.cut_large_groups(keyed, ["key", "partition"], "offset", large)
+    times = ordering.cut_large_groups(keyed, ["key"], "timestamp", large)
+    keyed = ordering.beside(keyed, ["key", "partition"], "offset", F.col("timestamp"), "_later", "least_after", places)
     effective = keyed.where(F.col("_later").isNull() | (F.col("timestamp") < F.col("_later")))
     value = F.col("value")
     profile = F.when(FR.frame_is_valid(value), F.struct(FR.frame_user_id(value).alias("user_id"), FR.frame_name(value).alias("username")))
     states = effective.groupBy("key", "timestamp").agg(F.max_by(F.struct(profile.alias("profile")), "partition").alias("state"))
-    states = ordering.beside(states, ["key"], "timestamp", F.col("state"), "_before", "before", large)
+    if times is not None:  # used several times below
+        session.shared_root(msgs.sparkSession)
+        states = states.checkpoint()
+    states = ordering.beside(states, ["key"], "timestamp", F.col("state"), "_before", "before", times)
     changes = states.where(F.col("_before").isNull() | ~F.col("_before.profile").eqNullSafe(F.col("state.profile")))
-    spans = ordering.beside(changes, ["key"], "timestamp", F.col("timestamp"), "valid_to", "after", large)
+    spans = ordering.beside(changes, ["key"], "timestamp", F.col("timestamp"), "valid_to", "after", times)
     return spans.where(F.col("state.profile").isNotNull()).select(
         FR.text_of(F.col("key")).alias("uid"), F.col("timestamp").alias("valid_from"), "valid_to",
         "state.profile.user_id", "state.profile.username")
