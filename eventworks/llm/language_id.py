@@ -43,11 +43,13 @@ class LanguageModel:
     reject_below: float
 
 
-def subwords(data: np.ndarray) -> list[np.ndarray]:
-    """Buckets of the n-grams that start at each byte, for each length."""
-    text, out, h = _LOWER[data], [], np.zeros(len(data), np.uint32)
+def subwords(data: np.ndarray, left: np.ndarray) -> list[np.ndarray]:
+    """Buckets of the n-grams that start at each byte, for each length.
+    ``left`` counts the bytes from each one to its text's end; what an n-gram
+    has beyond that end are spaces, whatever text comes next."""
+    text, out, h = np.append(_LOWER[data], np.full(max(LENGTHS), 32, np.uint32)), [], np.zeros(len(data), np.uint32)
     for k in range(max(LENGTHS)):
-        h[: max(0, len(data) - k)] = (h[: max(0, len(data) - k)] + text[k:] + 1) * np.uint32(0x9E3779B1)
+        h = (h + np.where(left > k, text[k : k + len(data)], np.uint32(32)) + np.uint32(1)) * np.uint32(0x9E3779B1)
         if k + 1 in LENGTHS:
             out.append((h ^ (h >> np.uint32(15))) >> np.uint32(17))
     return out
@@ -63,7 +65,8 @@ def _bags(labelled: DataFrame) -> DataFrame:
             for lo, hi in zip(offsets[:-1], offsets[1:]):
                 total = np.zeros(BUCKETS, np.int64)
                 for at in range(lo, hi, 1 << 20):
-                    for ids in subwords(data[at : min(hi, at + (1 << 20))]):
+                    upto = min(hi, at + (1 << 20))
+                    for ids in subwords(data[at:upto], hi - np.arange(at, upto)):
                         total += np.bincount(ids, minlength=BUCKETS)
                 ids = np.flatnonzero(total)
                 rows.append((ids.astype(np.int32).tobytes(), (total[ids] / total.sum()).astype(np.float32).tobytes()))
@@ -156,12 +159,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for part in slices(batch, "text", 1 << 20):
                 data, offsets = buffers(part.column("text"))
                 total = np.zeros((part.num_rows, len(m.languages)), np.float64)
+                left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
                 full = np.flatnonzero(np.diff(offsets))
                 for at in range(0, len(data), 1 << 20):
                     piece = data[at : at + (1 << 20)]
                     rows = full[(offsets[full] < at + len(piece)) & (offsets[full + 1] > at)]
                     cuts = np.maximum(offsets[rows] - at, 0)
-                    for ids in subwords(piece):
+                    for ids in subwords(piece, left[at : at + len(piece)]):
                         for k in range(len(m.languages)):
                             total[rows, k] += np.add.reduceat(m.table[:, k][ids], cuts, dtype=np.float64)
                 p = _softmax(total / np.maximum(np.diff(offsets), 1)[:, None] / len(LENGTHS)) if m.languages else total

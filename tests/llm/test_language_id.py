@@ -29,6 +29,19 @@ def test_unseen_texts_and_odd_rows(spark):
     assert {(r.lang_pred, r.score_, r.accepted) for r in got if 900 <= r.doc_id < 903} == {("und", 0.0, False)}
 
 
+def test_a_text_counts_alone(spark):
+    """The same score beside any neighbour: all rows are in one batch."""
+    schema = "doc_id bigint, text string, lang string"
+    model = train(spark.createDataFrame(made_up(400, 1), schema))
+    short = ["ka", "lo m", "üb", "ж", "t", "ka lo mi"]
+    alone = {t: identify(spark.createDataFrame([(1, t, None)], schema), model).first() for t in short}
+    texts = [x for t in short for n in [*short, "ergung", "ра", ""] for x in (t, n)]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], schema).coalesce(1)
+    for r in identify(rows, model).where("text <> ''").collect():
+        if r.text in alone:
+            assert r.lang_pred == alone[r.text].lang_pred and abs(r.score - alone[r.text].score) < 1e-9
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "ka lo", None)], "doc_id bigint, text string, lang string")
     assert [r.lang_pred for r in identify(docs, train(docs)).collect()] == ["und"]
