@@ -8,6 +8,10 @@ and only windows with four hits in a row can repeat. Their hashes, over all 20
 words, decide: every occurrence but the first goes. As the windows overlap,
 the words they cover are the maximal repeats.
 
+A text that occurs before as a whole goes as a whole, without a look at its
+windows. Only hashes and places are shuffled to find the first occurrences;
+texts are read again to cut them.
+
 The index is a table of bits. Its size is bounded; where a corpus overfills
 it, more windows are compared than need be, and the result is the same.
 """
@@ -22,8 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventworks.llm.tables import fresh, in_arrow, stored, without_ids
-from eventworks.llm.words import Words, hash_words, slices
+from eventworks.llm.tables import fresh, in_arrow, only_ids, stored, without_ids
+from eventworks.llm.words import Words, hash_words, mix, slices
 
 INDEX_BITS = 27
 _PARTS = 64
@@ -111,10 +115,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, block: int = 4, bits: int
     and so do rows without a ``doc_id``. Rows that share a ``doc_id`` are seen
     as one place: none of them counts as earlier than the other.
     """
-    names, removed = docs.columns, fresh(docs, "n_removed")
-    starts, hashes, firsts = (fresh(docs, x) for x in ("_starts", "_hashes", "_firsts"))
-    known = docs.where(F.col("doc_id").isNotNull())
-    index = docs.sparkSession.sparkContext.broadcast(block_index(known, block, bits))
+    names, removed, place, same, firsts = docs.columns, *(fresh(docs, x) for x in ("n_removed", "_place", "_same", "_firsts"))
+    schema = T.StructType([*docs.schema.fields, T.StructField(removed, T.LongType())])
+    digest = F.sha2("text", 256)
+    known = docs.where(F.col("doc_id").isNotNull()).withColumn(place, F.concat_ws(":", "doc_id", digest))
+    copies = stored(_later_copies(known.select("doc_id", F.col(place).alias("place"), digest.alias("same"))), "text-copies").toDF(place)
+    texts = without_ids(known, copies, place).drop(place)
+    index = docs.sparkSession.sparkContext.broadcast(block_index(texts, block, bits))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,40 +130,58 @@ def remove_repeats(docs: DataFrame, window: int = 20, block: int = 4, bits: int
                 at = np.flatnonzero(_may_repeat(w, window, block, bits, *index.value))
                 bounds = np.searchsorted(at, w.bounds)
                 rows = np.flatnonzero(np.diff(bounds))
-                if not len(rows):
-                    continue
-                offsets = np.append(bounds[rows], len(at)).astype(np.int32)
-                first = np.repeat(w.bounds[rows], np.diff(offsets))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.take(pa.array(rows)).columns,
-                     pa.ListArray.from_arrays(offsets, (at - first).astype(np.int32)),
-                     pa.ListArray.from_arrays(offsets, w.ngrams(window)[at].view(np.int64))],
-                    names=[*part.schema.names, starts, hashes])
-
-    more = [T.StructField(starts, T.ArrayType(T.IntegerType())), T.StructField(hashes, T.ArrayType(T.LongType()))]
-    found = stored(in_arrow(known, probe, T.StructType([*docs.schema.fields, *more])), "repeat-windows")
-    windows = found.select("doc_id", F.explode(F.arrays_zip(F.col(starts).alias("at"), F.col(hashes).alias("h"))).alias("w"))
-    kept = (windows.groupBy("w.h").agg(F.min(F.struct("doc_id", "w.at")).alias("first"))
+                if len(rows):
+                    offsets = np.append(bounds[rows], len(at)).astype(np.int32)
+                    first = np.repeat(w.bounds[rows], np.diff(offsets))
+                    again = Words(mix(w.hashes + np.uint64(1)), *(None,) * 5).ngrams(window)[at] >> np.uint64(32)
+                    lists = ((at - first).astype(np.int32), w.ngrams(window)[at].view(np.int64), again.astype(np.uint32).view(np.int32))
+                    yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(rows))}
+                                          | {k: pa.ListArray.from_arrays(offsets, x) for k, x in zip(("at", "h", "more"), lists)})
+
+    lists = [T.StructField(k, T.ArrayType(t)) for k, t in (("at", T.IntegerType()), ("h", T.LongType()), ("more", T.IntegerType()))]
+    found = in_arrow(texts.select("doc_id", "text"), probe, T.StructType([docs.schema["doc_id"], *lists]))
+    windows = found.select("doc_id", F.inline(F.arrays_zip("at", "h", "more")))
+    kept = (windows.groupBy("h", "more").agg(F.min(F.struct("doc_id", "at")).alias("first"))
             .groupBy("first.doc_id").agg(F.collect_list("first.at").alias(firsts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 w = hash_words(part.column("text"))
-                texts, counts = [], []
-                for i, (at, first) in enumerate(zip(part.column(starts), part.column(firsts))):
-                    lo, hi = w.bounds[i], w.bounds[i + 1]
-                    again = np.setdiff1d(np.array(at.values), np.array(first.values) if first.is_valid else [])
-                    text, n = _without(w, i, lo, hi, again, window)
-                    texts.append(text)
-                    counts.append(n)
-                columns = [pa.array(texts, pa.string()) if c == "text" else part.column(c) for c in names]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*names, removed])
-
-    changed = in_arrow(
-        found.join(kept, "doc_id", "left").select(*docs.columns, starts, firsts), cut, T.StructType([*docs.schema.fields, T.StructField(removed, T.LongType())]))
-    same = without_ids(docs, found.select("doc_id")).withColumn(removed, F.lit(0).cast("bigint"))
-    return same.unionByName(changed)
+                repeats = _may_repeat(w, window, block, bits, *index.value)
+                for i, first in enumerate(part.column(firsts)):
+                    if first.is_valid:
+                        repeats[w.bounds[i] + np.array(first.values)] = False
+                yield _cut(part, w, repeats, window, names, removed)
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                w = hash_words(part.column("text"))
+                yield _cut(part, w, w.whole(window), window, names, removed)
+
+    others = docs.where(F.col("doc_id").isNull()).withColumn(removed, F.lit(0).cast("bigint"))
+    return (in_arrow(texts.join(kept, "doc_id", "left").select(*names, firsts), cut, schema)
+            .unionByName(in_arrow(only_ids(known, copies, place).select(*names), drop, schema)).unionByName(others))
+
+
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """Places of texts that occur in a document with a smaller id as well."""
+    first = texts.groupBy("same").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(first, "same").where("doc_id > first").select("place").distinct()
+
+
+def _cut(part: pa.RecordBatch, w: Words, repeats: np.ndarray, window: int, names: list[str], removed: str) -> pa.RecordBatch:
+    """``part`` without the windows that begin at ``repeats``."""
+    again = np.flatnonzero(repeats)
+    bounds = np.searchsorted(again, w.bounds)
+    changed = np.flatnonzero(np.diff(bounds))
+    texts, counts = part.column("text").to_pylist() if len(changed) else [], np.zeros(part.num_rows, np.int64)
+    for i in changed:
+        lo = w.bounds[i]
+        texts[i], counts[i] = _without(w, i, lo, w.bounds[i + 1], again[bounds[i] : bounds[i + 1]] - lo, window)
+    text = pa.array(texts, pa.string()) if len(changed) else part.column("text")
+    return pa.RecordBatch.from_arrays([*(text if c == "text" else part.column(c) for c in names), pa.array(counts)], names=[*names, removed])
 
 
 def _without(w: Words, i: int, lo: int, hi: int, again: np.ndarray, window: int) -> tuple[str, int]:

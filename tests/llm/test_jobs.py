@@ -6,6 +6,7 @@ import zlib
 
 import corpus_pipeline
 from eventworks.llm import jobs
+from tests.llm.test_repeated_spans import expected
 
 
 def test_languages_of_unseen_documents(spark, sf001):
@@ -18,11 +19,13 @@ def test_languages_of_unseen_documents(spark, sf001):
 
 
 def test_digest_of_what_is_left(spark, sf0001):
-    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
-    for r in jobs.documents_without_repeats(spark, sf0001).collect():
-        words = re.findall(r"[^\x20\x09-\x0D]+", docs[r.doc_id])
-        assert r.n_words == len(words)
-        assert r.n_removed or r.kept_sha256 == hashlib.sha256(" ".join(words).encode()).hexdigest()
+    docs = {r.doc_id: re.findall(r"[^\x20\x09-\x0D]+", r.text or "") for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()}
+    left = expected([(i, " ".join(words)) for i, words in docs.items()], 20)
+    rows = jobs.documents_without_repeats(spark, sf0001).collect()
+    assert len(rows) == len(docs) and any(r.n_removed for r in rows)
+    for r in rows:
+        assert (r.n_words, r.n_removed) == (len(docs[r.doc_id]), len(docs[r.doc_id]) - len(left[r.doc_id]))
+        assert r.kept_sha256 == hashlib.sha256(b" ".join(left[r.doc_id])).hexdigest()
 
 
 def test_jobs_take_odd_tables(spark, odd_dir):

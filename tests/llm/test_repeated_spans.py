@@ -50,3 +50,10 @@ def test_empty_table_and_rows_without_id(spark):
     text = " ".join(map(str, range(25)))
     rows = remove_repeats(spark.createDataFrame([(None, text, 1), (None, text, 2)], schema), bits=16).collect()
     assert [(r.text, r.n_removed_) for r in rows] == [(text, 0)] * 2
+
+
+def test_rows_that_share_an_id_are_one_place(spark):
+    text, other = " ".join(map(str, range(25))), " ".join(map(str, range(50, 90)))
+    rows = [(1, text), (2, text), (2, other), (3, other), (3, other), (1, text)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), bits=16).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 0), (2, 25), (3, 40), (3, 40)]
