@@ -17,6 +17,7 @@ from eventworks.session import new_folder
 FILTER_BITS = 1 << 23
 BATCH_BYTES = 8 << 20
 _SENT: set[str] = set()
+_STORED: list[str] = []
 
 
 def send_package(df: DataFrame) -> None:
@@ -46,9 +47,30 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     steps neither compute it again nor depend on the executors that made it."""
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
+    _STORED.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_since(count: int = 0) -> list[str]:
+    """Folders that ``stored`` has written in this process, after the first ``count``."""
+    return _STORED[count:]
+
+
+def remove_unread(folders: list[str], df: DataFrame) -> list[str]:
+    """Free what earlier steps have left behind: their shuffle files, and
+    ``folders`` written by ``stored``. Folders that ``df`` reads stay and are
+    returned."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    kept = [f for f in folders if any(f"/{f.rsplit('/', 1)[1]}/" in x for x in files)]
+    # Spark drops shuffles and broadcasts once the JVM has collected what used them
+    spark.sparkContext._jvm.System.gc()
+    for folder in set(folders) & set(_STORED) - set(kept):
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    return kept
+
+
 def fresh(df: DataFrame, name: str) -> str:
     """``name``, or a longer one where ``df`` has such a column already."""
     taken = {c.lower() for c in df.columns}
