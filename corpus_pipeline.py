@@ -24,7 +24,6 @@ from eventworks.llm.repeated_spans import remove_repeats
 from eventworks.llm.tables import remove_unread, stored, stored_since
 from eventworks.sources.tables import read_table
 
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 _left_behind: list[str] = []
 
@@ -90,4 +89,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         before = len(stored_since())
         docs = stored(stage(spark, docs, sf_dir), "corpus-stage")
         _left_behind.extend(set(stored_since(before)) - set(_left_behind))
+    remove_unread(_left_behind, docs)
+    _left_behind.clear()  # the result belongs to the caller
     return docs

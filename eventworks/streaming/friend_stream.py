@@ -1,15 +1,15 @@
 """Keeping the friend table current from a stream of puts and deletes.
 
-The table is kept as two parts: the bulk-loaded cells (static) and a change
-state with, per touched cell, the winning change so far (op, value, seq),
-deletes included as tombstones. Each micro-batch mirrors its deletes,
-merges its changes into the previous state version and writes the result
-as the state version named by its batch id. A replayed batch therefore
-rebuilds the same version, and changes arriving out of order still resolve
-by the highest seq. Readers overlay the newest state on the loaded cells.
-
-Writing only the change state keeps each batch's cost proportional to the
-changes seen so far rather than to the whole table.
+The table is kept as two parts: the bulk-loaded cells (static) and the
+winning change per touched cell (op, value, seq), deletes included as
+tombstones. Each micro-batch mirrors its deletes and writes the winning change
+of the cells it touches, as the version named by its batch id. A replayed
+batch therefore writes the same version, and changes arriving out of order
+still resolve by the highest seq. Readers merge the versions and overlay them
+on the loaded cells.
+
+A batch's cost is proportional to its own changes, neither to the whole table
+nor to the changes before it.
 """
 
 from __future__ import annotations
@@ -25,24 +25,17 @@ STATE_SCHEMA = "row_key STRING, family STRING, qualifier STRING, op STRING, valu
 
 def apply_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> None:
-    """Fold every arriving mutation into the versioned change state."""
+    """Write the winning change of every cell that a batch touches."""
     muts = stream_table(spark, source, MUTATION_SCHEMA, max_files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = C.mirrored_changes(batch)
-        prev = runner.latest_version(spark, state_root, below=batch_id)
-        if prev is not None:
-            old = spark.read.schema(STATE_SCHEMA).parquet(runner.version_path(state_root, prev))
-            changes = changes.unionByName(old)
-        runner.write_version(C.latest_per_cell(changes), state_root, batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runner.write_changes(C.latest_per_cell(C.mirrored_changes(batch)), state_root, batch_id, STATE_SCHEMA, C.latest_per_cell)
 
-    w = muts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    w = muts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     runner.run_available(w)
 
 
 def current_table(spark: SparkSession, base: DataFrame, state_root: str) -> DataFrame:
     """The friend table: loaded cells with the newest change state applied."""
-    state = runner.read_latest(spark, state_root, STATE_SCHEMA)
-    if state is None:
-        return base.select(*C.CELL_COLUMNS)
+    state = runner.read_state(spark, state_root, STATE_SCHEMA, C.latest_per_cell)
     return C.apply_winners(base.select(*C.CELL_COLUMNS), state)

@@ -99,21 +99,26 @@ def compact(spark: SparkSession, source: str, root: str, checkpoint: str, topic:
             max_files_per_trigger: int | None = None) -> None:
     """Keep the record with the largest offset per (partition, key) as state.
 
-    The aggregate's state holds one row per key (RocksDB-backed on large
-    topics); each batch writes the complete state as a new version.
+    Each batch writes the latest record of the keys it holds. No state is
+    kept between batches: the largest offset of a key's rows decides when they
+    are merged.
     """
     m = _topic_stream(spark, source, topic, max_files_per_trigger).where(F.col("key").isNotNull())
-    latest = m.groupBy("partition", "key").agg(
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        runner.write_changes(_largest_offset(batch), root, batch_id, COMPACT_SCHEMA, _largest_offset)
+
+    runner.run_available(m.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
+
+
+def _largest_offset(records: DataFrame) -> DataFrame:
+    return records.groupBy("partition", "key").agg(
         F.max(F.struct("offset", "value", "timestamp")).alias("r")
     ).select("partition", "key", "r.offset", "r.value", "r.timestamp")
-    w = (latest.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-         .foreachBatch(runner.snapshot_each_batch(root)))
-    runner.run_available(w)
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
-    state = runner.read_latest(spark, root, COMPACT_SCHEMA)
-    return state if state is not None else spark.createDataFrame([], COMPACT_SCHEMA)
+    return runner.read_state(spark, root, COMPACT_SCHEMA, _largest_offset)
 
 
 POSITION_SCHEMA = "topic STRING, partition INT, start BIGINT"
