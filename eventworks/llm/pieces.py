@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from eventworks.llm.tables import fresh, in_arrow
+from eventworks.llm.token_counts import piece_counts
 from eventworks.llm.words import mix, slices, span_hashes
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -52,14 +53,15 @@ def _unit_starts(chars: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 
 class PieceModel:
-    """Pieces with ids and scores; a space stands for the mark U+2581."""
+    """Pieces with ids and scores; a space stands for the mark U+2581.
+    ``scores`` has one for each id; without them, those of the file count."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, scores: np.ndarray | None = None):
         import sentencepiece
 
         sp = sentencepiece.SentencePieceProcessor(model_file=path)
         plain = [i for i in range(len(sp)) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
-        self.pieces = {sp.id_to_piece(i).replace("▁", " "): (i, sp.get_score(i)) for i in plain}
+        self.pieces = {sp.id_to_piece(i).replace("▁", " "): (i, float(sp.get_score(i) if scores is None else scores[i])) for i in plain}
         self.bytes = [sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.pieces))
         # a character without a piece costs more than any piece
@@ -263,8 +265,26 @@ def _alternatives(ranked: dict[int, list[tuple[float, tuple[int, ...]]]], n: int
     return paths[1:]
 
 
-def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
-    """``docs`` with the best segmentation of ``text`` and the next best ones.
+def piece_scores(docs: DataFrame, model_file: str) -> np.ndarray:
+    """Logarithm of the share that each piece has in all texts, by id.
+
+    The scores in the file of a vocabulary built by merges are the order of
+    the merges. Their sum says nothing about a text, and is least bad for many
+    short pieces. So the pieces are counted in the merged texts instead, each
+    with half an occurrence more. Scores are multiples of 2^-10, which makes
+    their sums exact.
+    """
+    import sentencepiece
+
+    counts = np.full(len(sentencepiece.SentencePieceProcessor(model_file=model_file)), 0.5)
+    for r in piece_counts(docs, model_file).collect():
+        counts[r["id"]] += r["n"]
+    return np.round(np.log(counts / counts.sum()) * 1024) / 1024
+
+
+def encode(docs: DataFrame, model_file: str, n_best: int = 3, scores: np.ndarray | None = None) -> DataFrame:
+    """``docs`` with the best segmentation of ``text`` and the next best ones,
+    by ``scores`` for each piece id (by default ``piece_scores`` of ``docs``).
 
     Adds ``pieces`` (ids), ``score``, and ``others``: for each further one of
     the ``n_best``, its ``score`` and ``changes``, each of which replaces the
@@ -276,7 +296,7 @@ def encode(docs: DataFrame, model_file: str, n_best: int = 3) -> DataFrame:
     """
     names = docs.columns
     pieces, score, others = (fresh(docs, x) for x in ("pieces", "score", "others"))
-    held = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file))
+    held = docs.sparkSession.sparkContext.broadcast(PieceModel(model_file, piece_scores(docs, model_file) if scores is None else scores))
     change = T.StructType([T.StructField("at", T.IntegerType()), T.StructField("drop", T.IntegerType()), T.StructField("pieces", T.ArrayType(T.IntegerType()))])
     other = T.StructType([T.StructField("score", T.DoubleType()), T.StructField("changes", T.ArrayType(change))])
     arrow = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct([("at", pa.int32()), ("drop", pa.int32()), ("pieces", pa.list_(pa.int32()))])))]))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -65,10 +66,10 @@ class PartCounter:
         sizes = np.diff(np.searchsorted(bounds, offsets))
         return parts, np.repeat(np.arange(len(texts)), sizes)
 
-    def pieces(self, parts: list[str]) -> np.ndarray:
-        """Number of pieces of each part. A line feed before the part keeps the
+    def ids(self, parts: list[str]) -> list[list[int]]:
+        """Piece ids of each part. A line feed before the part keeps the
         library from putting a space there."""
-        return np.array([len(ids) - self.before for ids in self.model.encode(["\n" + p for p in parts], num_threads=1)], np.int64)
+        return [ids[self.before :] for ids in self.model.encode(["\n" + p for p in parts], num_threads=1)]
 
 
 @lru_cache(1)
@@ -76,9 +77,8 @@ def _counter(path: str) -> PartCounter:
     return PartCounter(path)
 
 
-def part_counts(docs: DataFrame, model: str) -> DataFrame:
-    """Every distinct ``part`` of all texts, how often it occurs (``n``) and
-    its number of ``pieces``."""
+def distinct_parts(docs: DataFrame, model: str) -> DataFrame:
+    """Every distinct ``part`` of all texts and how often it occurs (``n``)."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,13 +86,35 @@ def part_counts(docs: DataFrame, model: str) -> DataFrame:
                 found = _counter(model).cut(rows.column("text"))[0].value_counts()
                 yield pa.record_batch({"part": found.field("values").cast(pa.string()), "n": found.field("counts")})
 
+    return in_arrow(docs.select("text"), occurrences, "part string, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
+
+
+def part_counts(docs: DataFrame, model: str) -> DataFrame:
+    """``distinct_parts`` with the number of ``pieces`` of each."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "part"):
+                ids = _counter(model).ids(rows.column("part").to_pylist())
+                yield rows.append_column("pieces", pa.array(map(len, ids), pa.int64()))
+
+    return in_arrow(distinct_parts(docs, model), count, "part string, n bigint, pieces bigint")
+
+
+def piece_counts(docs: DataFrame, model: str) -> DataFrame:
+    """How often each piece (``id``) occurs in all texts (``n``)."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(_counter(model).model), np.int64)
         for batch in batches:
             for rows in slices(batch, "part"):
-                yield rows.append_column("pieces", pa.array(_counter(model).pieces(rows.column("part").to_pylist())))
+                ids = _counter(model).ids(rows.column("part").to_pylist())
+                flat = np.fromiter(chain.from_iterable(ids), np.int64)
+                np.add.at(total, flat, np.repeat(rows.column("n").to_numpy(), [len(x) for x in ids]))
+        some = np.flatnonzero(total)
+        yield pa.record_batch({"id": some.astype(np.int32), "n": total[some]})
 
-    found = in_arrow(docs.select("text"), occurrences, "part string, n bigint")
-    return in_arrow(found.groupBy("part").agg(F.sum("n").alias("n")), count, "part string, n bigint, pieces bigint")
+    return in_arrow(distinct_parts(docs, model), count, "id int, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def parts_of_texts(docs: DataFrame, model: str) -> DataFrame:

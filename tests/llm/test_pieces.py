@@ -4,7 +4,7 @@ import random
 
 import sentencepiece
 
-from eventworks.llm.pieces import PieceModel, decode, default_model, encode
+from eventworks.llm.pieces import PieceModel, decode, default_model, encode, piece_scores
 
 
 def every_path(model: PieceModel, text: str) -> list[tuple]:
@@ -36,7 +36,7 @@ def test_round_trip_and_alternatives(spark):
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(texts)], "doc_id bigint, text string, score double")
     rows = decode(encode(docs, default_model(), 4), default_model()).collect()
     assert len(rows) == len(texts) and all(r.decoded == r.text == texts[r.doc_id] and r.score == 0.5 for r in rows)
-    model = PieceModel(default_model())
+    model = PieceModel(default_model(), piece_scores(docs, default_model()))
     for r in rows[:200]:
         if not r.text:
             continue
@@ -55,3 +55,12 @@ def test_reads_ids_of_the_library(spark):
     text = "Hello wörld\n\n a  b"
     ids = sentencepiece.SentencePieceProcessor(model_file=default_model()).encode(text)
     assert decode(spark.createDataFrame([(ids,), (None,)], "pieces array<int>"), default_model()).collect()[0].decoded == text
+
+
+def test_about_as_many_pieces_as_the_library(spark, sf0001):
+    """Within one in fifty over the corpus, and never many more in a text."""
+    library = sentencepiece.SentencePieceProcessor(model_file=default_model())
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text")
+    sizes = [(len(r.pieces), len(library.encode(r.text))) for r in encode(docs, default_model()).collect() if r.text]
+    assert abs(sum(a for a, _ in sizes) / sum(b for _, b in sizes) - 1) < 0.02
+    assert all(a <= 1.1 * b + 2 for a, b in sizes)
