@@ -82,7 +82,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget:
     column (null counts as a value of its own, named ``?``). ``docs`` has
     ``doc_id`` and ``text``; a document's tokens are its words. All columns
     stay, and ``copies`` (``copies_`` if taken) is added. A leaf takes whole
-    documents: it stops before the one that would exceed its budget. Rows with
+    documents, the last one if at least half of it is within the budget. Rows with
     equal ``doc_id`` are taken or left together. Documents without words cost
     nothing and stay once where their leaf gets a budget at all.
     """
@@ -100,7 +100,7 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Weights, budget:
     # the last epoch of a leaf is taken up to its budget: find the hash there
     last = rows.join(leaves, names).where("rest > 0").withColumn("at", epoch(F.col(full)))
     last = total_before(last, names, F.col("at"), F.col("tokens"), "before")
-    over = last.where(F.col("before") + F.col("tokens") > F.col("rest")).groupBy(*names).agg(F.min("at").alias(cut))
+    over = last.where(F.col("before") + F.col("tokens") / 2 > F.col("rest")).groupBy(*names).agg(F.min("at").alias(cut))
     chosen = stored(leaves.where("budget > 0").join(over, names, "left").select(*names, full, cut, "rest"), "mix-cuts")
     rest = fresh(docs, "rest")
     marked = docs.withColumns(values).join(chosen.withColumnRenamed("rest", rest), names)

@@ -50,12 +50,23 @@ def test_documents_follow_the_budget(spark):
     own = {r[0]: r[1] for r in docs.where("text is not null").groupBy("lang").agg(F.sum(tokens)).collect()}
     want = share(all_tokens, {k: (2 if k == "fr" else 1, 2.0 * own[k]) for k in own})
     for k in own:
-        assert want[k] - 30 <= taken[k] <= want[k]
+        assert abs(taken[k] - want[k]) <= 15  # half of the longest text
     assert repeat_copies(got).count() == got.agg(F.sum("copies_")).first()[0]
     assert sorted(got.collect()) == sorted(mix(docs.repartition(3), {"lang": F.col("lang")}, {"lang": {"en": 1, "fr": 2, "?": 1}}, 1.0, 2).collect())
     assert mix(docs.limit(0), {"lang": F.col("lang")}, {}).count() == 0
 
 
+def test_a_long_document_ends_its_leaf_only_if_it_must(spark):
+    """One document as long as all others: it is taken or left as a whole,
+    and what is taken stays within half of it."""
+    docs = spark.createDataFrame([(i, "w " * (1000 if i == 7 else 10), "x") for i in range(101)], "doc_id bigint, text string, lang string")
+    for seed in range(6):
+        got = mix(docs, {"lang": F.col("lang")}, {}, budget=0.6, seed=seed).collect()
+        assert abs(sum(len(r.text) // 2 * r.copies for r in got) - 1200) <= 500
+    alone = docs.where("doc_id = 7")
+    assert mix(alone, {"lang": F.col("lang")}, {}, budget=0.9).count() == 1
+
+
 def test_target_shares_hold_beside_other_languages(spark):
     langs = ["en"] * 6 + ["de", "de", "fr", "fr", "es", "es", None, None, "it", "pt", "", "nl"]
     docs = spark.createDataFrame([(i, "w " * 10, langs[i % 18], "web") for i in range(3600)], "doc_id bigint, text string, lang string, source string")
