@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventworks.llm.tables import in_arrow
@@ -27,6 +28,7 @@ from eventworks.llm.words import hash_words, mix, slices
 
 CELLS = 24
 RUN = 8
+MOST_RANGES = 20_000
 _TURNS = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -154,33 +156,41 @@ def likeness(a: Digests, b: Digests, first: Sketches | None = None) -> np.ndarra
     return np.where(both + n > 0, (both - n) / np.maximum(both + n, 1), 1.0)
 
 
+def _cuts_below(value: Column, cuts: list[int], step: int = 128) -> Column:
+    """How many of the sorted ``cuts`` are below ``value``: first by every
+    128th one, then among the 128 that follow."""
+    values = lambda some: F.from_json(F.lit(json.dumps(some)), "array<bigint>")
+    below = lambda some: F.size(F.filter(some, lambda cut: cut < value))
+    whole = below(values(cuts[step - 1 :: step])) * step
+    return whole + below(F.slice(values(cuts), whole + 1, F.lit(step)))
+
+
 def with_next(docs: DataFrame, row_bytes: int = 32 << 20) -> DataFrame:
     """``doc_id`` and ``text`` in descending ``doc_id``, in partitions that
-    each hold one range of about ``row_bytes`` of text.
+    each hold one range of about ``row_bytes`` of text (more beyond
+    ``MOST_RANGES`` ranges).
 
     Every range ends with a row of which ``_last`` is true: a copy of the row
     that follows it (after the last range: the first row). So each row's
     successor is the next row of its partition.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    steps = [k / 1000 for k in range(1, 1000)]
-    total, cuts = docs.agg(F.sum(F.octet_length("text")), F.percentile_approx("doc_id", steps, 10_000)).first()
-    ranges = min(1000, max(1, (total or 0) // row_bytes))
-    cuts = sorted({cuts[k * len(cuts) // ranges] for k in range(1, ranges)}) if cuts else []
-    part = F.lit(len(cuts))  # the first range has the largest ids
-    for k, cut in enumerate(cuts):
-        part = part - (F.coalesce(F.col("doc_id"), F.lit(-(2**63))) > cut).cast("int")
-    docs = docs.withColumn("_range", part)
-    order = F.struct("doc_id", F.xxhash64("text").alias("h"))
-    heads = {r["_range"]: r["head"] for r in docs.groupBy("_range").agg(F.max(order).alias("head")).collect()}
-    used = sorted(heads)
-    into = F.lit(None).cast("int")
-    for k, r in enumerate(used):  # the head of a range also ends the range before it
-        is_head = (F.col("_range") == r) & F.col("doc_id").eqNullSafe(heads[r]["doc_id"]) & (F.xxhash64("text") == heads[r]["h"])
-        into = F.when(is_head, F.lit(used[k - 1])).otherwise(into)
-    copies = docs.withColumn("_into", into).where("_into is not null").select("doc_id", "text", F.col("_into").alias("_range")).dropDuplicates(["_range"])
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = min(MOST_RANGES, max(1, total // row_bytes))
+    steps = [k / ranges for k in range(1, ranges)]
+    found = docs.agg(F.percentile_approx("doc_id", steps, max(10_000, 10 * ranges))).first()[0] if steps else []
+    cuts = sorted(set(found or []))
+    # the first range has the largest ids
+    part = F.lit(len(cuts)) - _cuts_below(F.coalesce("doc_id", F.lit(-(2**63))), cuts)
+    docs = docs.withColumn("_range", part).withColumn("_hash", F.xxhash64("text"))
+    heads = docs.groupBy("_range").agg(F.max(F.struct("doc_id", "_hash")).alias("head")).orderBy("_range").collect()
+    # the head of a range also ends the range before it
+    ends = [(r["_range"], r["head"]["doc_id"], r["head"]["_hash"], heads[k - 1]["_range"]) for k, r in enumerate(heads)]
+    ends = docs.sparkSession.createDataFrame(ends, "_of int, _id bigint, _head bigint, _into int")
+    is_head = (F.col("_range") == F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_head"))
+    copies = docs.join(F.broadcast(ends), is_head).select("doc_id", "text", F.col("_into").alias("_range"), "_hash").dropDuplicates(["_range"])
     return (docs.withColumn("_last", F.lit(False)).unionByName(copies.withColumn("_last", F.lit(True)))
-            .repartition(max(1, len(used)), "_range").sortWithinPartitions("_range", "_last", F.desc("doc_id"), F.desc(F.xxhash64("text"))))
+            .repartitionById(len(cuts) + 1, "_range").sortWithinPartitions("_range", "_last", F.desc("doc_id"), F.desc("_hash")))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:

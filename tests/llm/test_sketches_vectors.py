@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from eventworks.llm.paragraph_sketch import compare_with_edits, differing, paragraph_digests, with_next
 from eventworks.llm.pivot_index import link_vectors
@@ -45,6 +46,15 @@ def test_versions_of_a_table(spark):
     assert compare_with_edits(docs.limit(0)).count() == 0 and compare_with_edits(docs.limit(1)).count() == 1
 
 
+def test_thousands_of_ranges(spark):
+    rows = [(i * 7 - 9000, f"text {i}") for i in range(2500)]
+    parts = with_next(spark.createDataFrame(rows, "doc_id bigint, text string"), row_bytes=10).select("doc_id", "_last", F.spark_partition_id().alias("p")).collect()
+    assert len({r.p for r in parts}) >= 2000 and sum(not r._last for r in parts) == len(rows)
+    after = {a.doc_id: b.doc_id for a, b in zip(parts, parts[1:]) if not a._last}
+    ids = sorted((i for i, _ in rows), reverse=True)
+    assert after == dict(zip(ids, [*ids[1:], ids[0]]))
+
+
 def test_links_of_vectors(spark):
     rnd = np.random.RandomState(3)
     base = rnd.normal(size=(150, 24))
