@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from eventworks.llm.tables import send_package, stored
 
 #: Words in an index, and words looked up in it at once.
-INDEX_WORDS = 50_000
+INDEX_WORDS = 20_000
 HEAD, TAIL = 0, 1
 
 

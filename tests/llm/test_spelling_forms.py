@@ -40,7 +40,7 @@ def made_up_words(seed: int) -> list[str]:
     return [w for w in words for _ in range(int(rnd.paretovariate(0.4)) % 3000)]
 
 
-@pytest.mark.parametrize("size", [50_000, 20])
+@pytest.mark.parametrize("size", [20_000, 20])
 def test_same_groups_as_comparing_all_pairs(spark, monkeypatch, size):
     monkeypatch.setattr(S, "INDEX_WORDS", size)
     for seed in (1, 2):
