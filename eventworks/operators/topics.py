@@ -390,3 +390,86 @@ def catchup(msgs: DataFrame, offsets: DataFrame, size: int) -> DataFrame:
         *P, "_start", F.coalesce(F.sum("_n").over(onward), F.lit(0)).alias("pending"))
     return lag.join(pending, [*P, "_start"]).select(
         "group_id", *P, "lag", "pending", F.ceil(F.col("pending") / F.lit(size)).cast("bigint").alias("batches"))
+
+
+def reread_ranges(msgs: DataFrame, offsets: DataFrame, large: int | None = None) -> DataFrame:
+    """Stretches of the log that a group read more than once: ``group_id,
+    topic, partition, from_offset, to_offset, times, records``.
+
+    A group starts at the partition's first offset. A commit above its place
+    means that it read everything in between; one at or below it only moves the
+    place back. ``to_offset`` is exclusive, and stretches without a record are
+    left out. Groups with more than ``large`` commits in a partition are cut
+    into parts.
+
+    Each read adds one where it begins and takes one off where it ends. Steps
+    at the same offset cancel out, so that only rewinds leave any.
+    """
+    who = ["group_id", *P]
+    commits = offsets.select(*who, "committed_at", "next_offset").dropDuplicates([*who, "committed_at"])
+    cuts = ordering.cut_large_groups(commits, who, "committed_at", large)
+    moves = ordering.beside(commits, who, "committed_at", F.col("next_offset"), "_place", "before", cuts).join(F.broadcast(offset_bounds(msgs)), P)
+    begin = F.greatest(F.coalesce("_place", "begin_offset"), F.col("begin_offset"))
+    reads = moves.select(*who, begin.alias("_begin"), F.least("next_offset", "end_offset").alias("_end")).where("_begin < _end")
+    step = lambda at, by: F.struct(F.col(at).alias("offset"), F.lit(by).alias("_step"))
+    steps = (reads.select(*who, F.inline(F.array(step("_begin", 1), step("_end", -1))))
+             .groupBy(*who, "offset").agg(F.sum("_step").alias("_step")).where("_step != 0"))
+    times = ordering.running_total(steps, who, "offset", F.col("_step"), "times")
+    spans = (ordering.next_in_group(times, who, "offset", "to_offset").where("times > 1")
+             .select(*who, F.col("offset").alias("from_offset"), "to_offset", "times"))
+    return _records_between(msgs, spans).where("records > 0")
+
+
+def _records_between(msgs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``spans`` with ``records``, the number from ``from_offset`` to below
+    ``to_offset``: the records below the end less those below the start, each
+    counted once for all spans that begin or end there."""
+    ends = spans.select(*P, F.explode(F.array("from_offset", "to_offset")).alias("offset")).distinct()
+    reach = ends.groupBy(*P).agg(F.min("offset").alias("_low"), F.max("offset").alias("_high"))
+    inside = msgs.select(*IDS).join(F.broadcast(reach), P).where("offset >= _low and offset < _high")
+    # an end comes before the record at the same offset
+    both = inside.select(*P, (F.col("offset") * 2 + 1).alias("_at"), F.lit(1).alias("_n")).unionByName(
+        ends.select(*P, (F.col("offset") * 2).alias("_at"), F.lit(0).alias("_n")))
+    below = ordering.running_total(both, P, "_at", F.col("_n"), "_below").where("_at % 2 = 0").select(*P, F.expr("_at div 2").alias("_at"), "_below")
+    return (spans.join(below.toDF(*P, "from_offset", "_before"), [*P, "from_offset"]).join(below.toDF(*P, "to_offset", "_below"), [*P, "to_offset"])
+            .select("group_id", *P, "from_offset", "to_offset", "times", (F.col("_below") - F.col("_before")).alias("records")))
+
+
+def resized(msgs: DataFrame, n: int, width: int = ordering.DEFAULT_RANGE) -> DataFrame:
+    """The records of one topic, dealt anew over ``n`` partitions:
+    ``src_partition, src_offset, partition, offset, key, value, timestamp``.
+
+    A key's hash gives its partition; records without a key are dealt out in
+    turn. Records of one old partition keep their order, and those of different
+    ones take turns by offset. ``width`` is how many places one task numbers.
+    """
+    keyed = msgs.where(F.col("key").isNotNull()).withColumn("_to", FR.hash_partition(F.col("key"), n))
+    free = ordering.dense_index(msgs.where(F.col("key").isNull()), "_i")
+    free = free.withColumn("_to", F.pmod("_i", F.lit(n)).cast("int")).drop("_i")
+    partitions = (msgs.agg(F.max("partition")).first()[0] or 0) + 1
+    rows = keyed.unionByName(free).select(
+        F.col("partition").alias("src_partition"), F.col("offset").alias("src_offset"), F.col("_to").alias("partition"), "key", "value", "timestamp",
+        (F.col("offset") * partitions + F.col("partition")).alias("_order"))
+    placed = ordering.position(rows, ["partition"], "_order", "offset", width)
+    return placed.select("src_partition", "src_offset", "partition", "offset", "key", "value", "timestamp")
+
+
+def moved_positions(resized: DataFrame, lag: DataFrame) -> DataFrame:
+    """Where each group reads on in a topic made by ``resized``: ``group_id,
+    partition, next_offset``, the first record there that it hasn't read, or
+    the partition's end.
+
+    ``lag`` has the groups' ``consumer_lag`` rows of the old topic. As in
+    ``catchup``, the log is read once for all groups: a record counts for the
+    range between two groups' places that it lies in.
+    """
+    lag = lag.select("group_id", F.col("partition").alias("src_partition"), (F.col("end_offset") - F.col("lag")).alias("_start"))
+    starts = lag.groupBy("src_partition").agg(F.array_sort(F.collect_set("_start")).alias("_starts"))
+    passed = F.size(F.filter("_starts", lambda start: start <= F.col("src_offset")))
+    first = (resized.select("src_partition", "src_offset", "partition", "offset").join(F.broadcast(starts), "src_partition")
+             .groupBy("src_partition", "partition", passed.alias("_range")).agg(F.min("offset").alias("_first")))
+    own = lag.join(starts, "src_partition").select("group_id", "src_partition", F.array_position("_starts", F.col("_start")).alias("_own"))
+    unread = own.join(first, "src_partition").where("_range >= _own").groupBy("group_id", "partition").agg(F.min("_first").alias("_first"))
+    ends = resized.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+    return (lag.select("group_id").distinct().crossJoin(F.broadcast(ends)).join(unread, ["group_id", "partition"], "left")
+            .select("group_id", "partition", F.coalesce("_first", "_end").alias("next_offset")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventworks.functions import logline as L
+from eventworks.functions.text import is_blank
 
 GAP_MS = 30 * 60 * 1000
 
@@ -87,3 +88,28 @@ def activity(days: DataFrame) -> DataFrame:
     for k in ("week_users", "month_users"):
         sums = sums.withColumn(k, F.sum(k).over(so_far))
     return sums.where("day_users > 0").withColumn("day", F.date_format("day", "yyyy-MM-dd"))
+
+
+def error_report(starts: DataFrame) -> DataFrame:
+    """Starts, failed starts and their devices per app and system version, with
+    subtotals: ``level, app_v, os_type, starts, failed_starts, devices,
+    failed_devices``.
+
+    Takes ``app_v``, ``os_type``, ``device_id`` and ``error_code``. A start
+    failed if its code is neither blank nor ``0``. ``level`` names what a row
+    adds up: ``version_os``, ``version``, ``os`` or ``all``. A null version is
+    a group of its own on the levels that have versions.
+
+    Starts are first added up per device, so that devices are counted without
+    keeping a list of them, and subtotals are made from these sums.
+    """
+    failed = ~is_blank("error_code") & (F.col("error_code") != "0")
+    by_device = starts.groupBy("app_v", "os_type", "device_id").agg(F.count(F.lit(1)).alias("starts"), F.count_if(failed).alias("failed"))
+    sets = [["app_v", "os_type", "device_id"], ["app_v", "device_id"], ["os_type", "device_id"], ["device_id"]]
+    level = F.when(F.grouping("app_v") + F.grouping("os_type") == 2, "all").when(F.grouping("app_v") == 1, "os").when(
+        F.grouping("os_type") == 1, "version").otherwise("version_os")
+    every = by_device.groupingSets(sets, "app_v", "os_type", "device_id").agg(
+        level.alias("level"), F.sum("starts").alias("starts"), F.sum("failed").alias("failed"))
+    return every.groupBy("level", "app_v", "os_type").agg(
+        F.sum("starts").alias("starts"), F.sum("failed").alias("failed_starts"), F.count("device_id").alias("devices"),
+        F.count_if(F.col("device_id").isNotNull() & (F.col("failed") > 0)).alias("failed_devices"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 from eventworks import session
 from eventworks.functions import logline as L
 from eventworks.operators import logs as ops
-from eventworks.operators import usage
+from eventworks.operators import returning, usage
 from eventworks.operators.chain import transform_chain as run_chain
 from eventworks.operators.joins import left_join_nullable
 from eventworks.sources.tables import read_raw_events, read_table, replace_table, table_path
 
+SCORES_FROM = date(2024, 3, 25)
+
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw_events(spark, table_path(tables_dir, "app_logs"))
@@ -138,6 +141,25 @@ def user_activity_build(spark: SparkSession, tables_dir: str, root: str | None =
     return replace_table(usage.activity(_active_days(spark, tables_dir)), root or session.new_folder(spark, "user_activity"))
 
 
+def app_start_error_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed starts and their devices per app and system version, with subtotals."""
+    return usage.error_report(ops.log_payload_typed(raw_events(spark, tables_dir)))
+
+
+def user_return_scores(spark: SparkSession, tables_dir: str, cutoff: date = SCORES_FROM, root: str | None = None) -> DataFrame:
+    """How likely each user is to come back in the week from ``cutoff`` on, and
+    whether they did.
+
+    Learns from the week before. The model and the scores are the new content
+    of the folders ``model`` and ``scores`` below ``root`` (by default a new folder).
+    """
+    root = root or session.new_folder(spark, "user_return")
+    days = _active_days(spark, tables_dir)
+    model = returning.learn(returning.examples(days, cutoff - returning.WEEK))
+    replace_table(model, f"{root}/model")
+    return replace_table(returning.score(returning.examples(days, cutoff), model), f"{root}/scores")
+
+
 def log_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 of (log clock - event time) per log day.
 

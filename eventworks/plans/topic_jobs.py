@@ -214,6 +214,28 @@ def consumer_group_catchup(spark: SparkSession, tables_dir: str, size: int = 100
     return T.catchup(messages(spark, tables_dir), _table(spark, tables_dir, "consumer_offsets"), size)
 
 
+def consumer_reread_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of the log that a group read again after going back."""
+    return T.reread_ranges(messages(spark, tables_dir), _table(spark, tables_dir, "consumer_offsets"))
+
+
+def topic_resize_build(spark: SparkSession, tables_dir: str, root: str | None = None, topic: str = RAW_TOPIC, partitions: int = 16) -> DataFrame:
+    """Move ``topic`` to the new topic ``app_start_wide`` with another number of
+    partitions, and every consumer group's position with it.
+
+    Below ``root`` (by default a new folder) the tables ``app_start_wide`` and
+    ``positions`` get new content; the old topic and its positions stay as they
+    are. A partition without records has no position: reading starts at 0.
+    """
+    root = root or session.new_folder(spark, "topic_resize")
+    msgs = T.select_topics(messages(spark, tables_dir), names=[topic])
+    wide = replace_table(T.resized(msgs, partitions), f"{root}/app_start_wide")
+    offsets = _table(spark, tables_dir, "consumer_offsets").where(F.col("topic") == topic)
+    positions = T.moved_positions(wide, T.consumer_lag(msgs, offsets))
+    replace_table(positions.withColumn("topic", F.lit("app_start_wide")).withColumn("committed_at", F.current_timestamp()), f"{root}/positions")
+    return wide
+
+
 def topic_partition_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bytes, distinct keys and busiest key's share per partition."""
     return T.partition_skew(messages(spark, tables_dir))
