@@ -60,7 +60,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         F.sha2("text", 256).alias("same"))
     docs = stored(docs, "shard-documents")
-    return assign(docs, group_links(docs, "same"), SHARDS).select(
+    return assign(docs, group_links(docs, "same", docs.count() // SHARDS), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +53,22 @@ def choose_pivots(vectors: DataFrame, most: int, least: float, seed: int = 1) ->
 
 
 def usable(vectors: DataFrame) -> DataFrame:
-    """Vectors that have a direction: not null, not zero, only finite numbers,
-    and of the most frequent length."""
+    """Vectors that have a direction: not null, not zero, only finite numbers."""
     e = F.col("embedding")
     finite = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = vectors.where(e.isNotNull() & finite & F.exists(e, lambda x: x != 0))
-    sizes = rows.groupBy(F.size("embedding").alias("k")).count().orderBy(F.desc("count"), "k").limit(1).collect()
-    return rows.where(F.size("embedding") == (sizes[0]["k"] if sizes else 0))
+    return vectors.where(e.isNotNull() & finite & F.exists(e, lambda x: x != 0))
+
+
+def pivots_by_length(vectors: DataFrame, most: int, least: float) -> list[tuple[int, int, np.ndarray]]:
+    """For each length of vectors that two or more have: the length, the number
+    of its first pivot, and its pivots. Tables have few lengths, as a rule one."""
+    lengths = vectors.groupBy(F.size("embedding").alias("k")).count().where("count > 1").orderBy("k").collect()
+    out, first = [], 0
+    for k in (r["k"] for r in lengths):
+        points = choose_pivots(vectors.where(F.size("embedding") == k), most, least)
+        out.append((k, first, points))
+        first += len(points)
+    return out
 
 
 def _group_links(left: tuple, right: tuple | None, pivot: int, shared: int, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,24 +109,26 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, nearest: int = 8, share
     ``component_id`` (the smallest ``vec_id`` that links lead to) and ``kept``,
     true where that is its own. Pairs are compared if they share ``shared`` of
     their ``nearest`` pivots, so that a few links may be missed; none is wrong.
-    Vectors without a direction have no links, nor have rows without a
+    Vectors of different lengths aren't compared, and each length has pivots of
+    its own. Vectors without a direction have no links, nor have rows without a
     ``vec_id``. Of rows that share a ``vec_id`` one vector is looked at.
     """
     everything = vectors.select("vec_id")
     rows = usable(vectors.where("vec_id is not null").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))).dropDuplicates(["vec_id"])
-    pivots = rows.sparkSession.sparkContext.broadcast(choose_pivots(rows, most_pivots, least))
-    shared = min(shared, len(pivots.value))
+    pivots = rows.sparkSession.sparkContext.broadcast(pivots_by_length(rows, most_pivots, least))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        k = min(nearest, len(pivots.value))
         for batch in batches:
-            for lo in range(0, batch.num_rows, 2048):
-                part = batch.slice(lo, 2048)
-                close = -(unit_vectors(part.column("embedding")) @ pivots.value.T)
-                first = np.argpartition(close, k - 1, axis=1)[:, :k]
-                first = np.take_along_axis(first, np.argsort(np.take_along_axis(close, first, 1), 1), 1).astype(np.int32)
-                yield pa.record_batch({"vec_id": part.column("vec_id"), "embedding": part.column("embedding"),
-                                       "near": pa.ListArray.from_arrays(np.arange(0, first.size + 1, k, dtype=np.int32), first.ravel())})
+            lengths = pc.list_value_length(batch.column("embedding"))
+            for length, start, points in pivots.value:
+                rows, k = batch.filter(pc.equal(lengths, length)), min(nearest, len(points))
+                for lo in range(0, rows.num_rows, 2048):
+                    part = rows.slice(lo, 2048)
+                    close = -(unit_vectors(part.column("embedding")) @ points.T)
+                    first = np.argpartition(close, k - 1, axis=1)[:, :k]
+                    first = np.take_along_axis(first, np.argsort(np.take_along_axis(close, first, 1), 1), 1).astype(np.int32) + np.int32(start)
+                    yield pa.record_batch({"vec_id": part.column("vec_id"), "embedding": part.column("embedding"),
+                                           "near": pa.ListArray.from_arrays(np.arange(0, first.size + 1, k, dtype=np.int32), first.ravel())})
 
     described = stored(in_arrow(rows, describe, "vec_id bigint, embedding array<double>, near array<int>"), "pivot-order")
     lists = described.select("*", F.explode("near").alias("pivot"))
@@ -140,7 +152,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, nearest: int = 8, share
         left, right = side(a), None if a == b else side(b)
         if not len(left[0]) or right and not len(right[0]):
             return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "label": pa.array([], pa.int64())})
-        ids, counts, label = _group_links(left, right, pivot, shared, least)
+        ids, counts, label = _group_links(left, right, pivot, min(shared, left[1].shape[1]), least)
         some = counts > 0
         return pa.table({"vec_id": ids[some], "links": counts[some].astype(np.int64), "label": label[some]})
 

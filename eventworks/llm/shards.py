@@ -15,11 +15,27 @@ from pyspark.sql import functions as F
 from eventworks.llm.tables import stored, total_before
 
 
-def group_links(docs: DataFrame, group: str) -> DataFrame:
+def group_links(docs: DataFrame, group: str, most: int | None = None, often: float = 0.001) -> DataFrame:
     """Links ``(src, dst)`` from each document to the smallest ``doc_id`` with
-    the same ``group``: as many links as documents, however large a group is."""
-    first = docs.groupBy(group).agg(F.min("doc_id").alias("dst"), F.max("doc_id").alias("hi")).where("dst < hi").select(group, "dst")
-    return docs.join(first, group).where("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct()
+    the same ``group``: as many links as documents, however large a group is.
+
+    A group of more than ``most`` documents, what a shard has room for, is cut
+    into parts that fit, each linked within itself; else all its documents
+    would ask for one shard, and those turned away would stay scattered.
+    Groups with more than the share ``often`` of all documents, of which there
+    are at most ``1 / often``, are linked without sorting them into one task.
+    """
+    total = docs.count()
+    n = F.col("_n")
+    large = (docs.where(F.col(group).isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_n")).where(n > max(often * total, 1))
+             .select(group, F.ceil(n / F.lit(0.9 * (most or total))).alias("_parts")))
+    marked = docs.select("doc_id", group).join(F.broadcast(large), group, "left")
+    parts = marked.where("_parts is not null").withColumn("_part", F.pmod(F.xxhash64("doc_id"), F.col("_parts")))
+    rest = marked.where("_parts is null").select("doc_id", group)
+    first = lambda rows, *by: rows.groupBy(*by).agg(F.min("doc_id").alias("dst"), F.max("doc_id").alias("_last")).where("dst < _last").drop("_last")
+    links = parts.join(F.broadcast(first(parts, group, "_part")), [group, "_part"]).select("doc_id", "dst").unionByName(
+        rest.join(first(rest, group), group).select("doc_id", "dst"))
+    return links.where("doc_id != dst").select(F.col("doc_id").alias("src"), "dst").distinct()
 
 
 def propagate(links: DataFrame, shards: int, quota: int, rounds: int = 12, seed: int = 1) -> DataFrame:

@@ -84,3 +84,17 @@ def test_links_in_a_large_group_of_near_copies(spark):
         true = (u[lo:] @ u[lo:].T >= 0.9).sum(1) - 1
         found = np.array([got[i] for i in range(lo, len(x))])
         assert true.sum() > 500_000 and (found <= true).all() and found.sum() >= 0.9 * true.sum()
+
+
+def test_each_length_of_vectors_has_links_of_its_own(spark):
+    rnd = np.random.RandomState(5)
+    x = {k: rnd.normal(size=(n, k)) for k, n in ((16, 200), (24, 60), (3, 2), (5, 1))}
+    rows = [[float(v) for v in row] for k, part in x.items() for row in np.concatenate([part, part[:40] * 2])]
+    got = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")).collect()}
+
+    def cosine(a, b):
+        return np.dot(a, b) / np.linalg.norm(a) / np.linalg.norm(b) if len(a) == len(b) else 0
+
+    true = [sum(cosine(a, b) >= 0.9 for b in rows) - 1 for a in rows]
+    assert all(got[i] <= n for i, n in enumerate(true)) and sum(got.values()) >= 0.95 * sum(true)
+    assert all(got[i] for i, row in enumerate(rows) if len(row) == 24 and true[i])
