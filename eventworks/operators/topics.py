@@ -454,10 +454,10 @@ def resized(msgs: DataFrame, n: int, width: int = ordering.DEFAULT_RANGE) -> Dat
     return placed.select("src_partition", "src_offset", "partition", "offset", "key", "value", "timestamp")
 
 
-def moved_positions(resized: DataFrame, lag: DataFrame) -> DataFrame:
-    """Where each group reads on in a topic made by ``resized``: ``group_id,
-    partition, next_offset``, the first record there that it hasn't read, or
-    the partition's end.
+def moved_positions(resized: DataFrame, lag: DataFrame, n: int) -> DataFrame:
+    """Where each group reads on in each of the ``n`` partitions of a topic made
+    by ``resized``: ``group_id, partition, next_offset``, the first record there
+    that it hasn't read, or the partition's end (0 without records).
 
     ``lag`` has the groups' ``consumer_lag`` rows of the old topic. As in
     ``catchup``, the log is read once for all groups: a record counts for the
@@ -471,5 +471,6 @@ def moved_positions(resized: DataFrame, lag: DataFrame) -> DataFrame:
     own = lag.join(starts, "src_partition").select("group_id", "src_partition", F.array_position("_starts", F.col("_start")).alias("_own"))
     unread = own.join(first, "src_partition").where("_range >= _own").groupBy("group_id", "partition").agg(F.min("_first").alias("_first"))
     ends = resized.groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-    return (lag.select("group_id").distinct().crossJoin(F.broadcast(ends)).join(unread, ["group_id", "partition"], "left")
-            .select("group_id", "partition", F.coalesce("_first", "_end").alias("next_offset")))
+    every = lag.select("group_id").distinct().withColumn("partition", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    return (every.join(F.broadcast(ends), "partition", "left").join(unread, ["group_id", "partition"], "left")
+            .select("group_id", "partition", F.coalesce("_first", "_end", F.lit(0)).cast("bigint").alias("next_offset")))

@@ -225,13 +225,13 @@ def topic_resize_build(spark: SparkSession, tables_dir: str, root: str | None =
 
     Below ``root`` (by default a new folder) the tables ``app_start_wide`` and
     ``positions`` get new content; the old topic and its positions stay as they
-    are. A partition without records has no position: reading starts at 0.
+    are.
     """
     root = root or session.new_folder(spark, "topic_resize")
     msgs = T.select_topics(messages(spark, tables_dir), names=[topic])
     wide = replace_table(T.resized(msgs, partitions), f"{root}/app_start_wide")
     offsets = _table(spark, tables_dir, "consumer_offsets").where(F.col("topic") == topic)
-    positions = T.moved_positions(wide, T.consumer_lag(msgs, offsets))
+    positions = T.moved_positions(wide, T.consumer_lag(msgs, offsets), partitions)
     replace_table(positions.withColumn("topic", F.lit("app_start_wide")).withColumn("committed_at", F.current_timestamp()), f"{root}/positions")
     return wide
 

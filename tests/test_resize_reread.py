@@ -79,7 +79,8 @@ def test_resized_topic(spark, data_root, scratch, folder):
     assert groups and {g for g, _ in places} == groups
     for group in groups:
         unread = {(r.partition, r.offset) for r in TJ.topic_resume(spark, folder, group).collect()}
-        for p, rows in log.items():
+        for p in range(16):
+            rows = log.get(p, [])
             assert places[group, p] == min((r.offset for r in rows if (r.src_partition, r.src_offset) in unread), default=len(rows))
 
 
