@@ -6,8 +6,10 @@ what both texts share; cells left with one digest give it away, which frees
 others, until all differing digests are known. If too many differ for the
 table, both texts are sketched again at four times the size.
 
-A paragraph is a line; longer lines count as runs of eight words. Sketches of
-many documents are built and peeled together in numpy.
+A paragraph is a line; longer lines count as runs of eight words, and words of
+over 24 bytes as several. The first eight words of a text make four digests, of
+1, 1, 2 and 4 words, so that versions of a short text share some of them too.
+Sketches of many documents are built and peeled together in numpy.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from eventworks.llm.words import hash_words, mix, slices
 
 CELLS = 24
 RUN = 8
+OPENING = (0, 1, 2, 4)
+LONGEST_WORD = 24
 MOST_RANGES = 20_000
 _TURNS = mix(np.arange(1, RUN + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -49,15 +53,20 @@ class Digests:
 
 
 def paragraph_digests(texts: pa.Array) -> Digests:
-    w = hash_words(texts)
+    w = hash_words(texts, longest=LONGEST_WORD)
     n = len(w.hashes)
     first = np.zeros(n, bool)
-    first[w.bounds[:-1][np.diff(w.bounds) > 0]] = True
+    opening = w.bounds[:-1][np.diff(w.bounds) > 0]
+    first[opening] = True
     lines = np.searchsorted(w.starts, np.flatnonzero(w.data == 10))
     first[lines[lines < n]] = True
     at = np.flatnonzero(first)
     place = np.arange(n) - np.repeat(at, np.diff(np.append(at, n)))
-    at = np.flatnonzero(place % RUN == 0)
+    begins = place % RUN == 0
+    for k in OPENING:
+        inside = opening[opening + k < n] + k
+        begins[inside[place[inside] == k]] = True
+    at = np.flatnonzero(begins)
     keys = mix(np.add.reduceat(w.hashes * _TURNS[place % RUN], at)) if n else np.zeros(0, np.uint64)
     owner = np.searchsorted(w.bounds, at, "right") - 1
     order = np.lexsort((keys, owner))

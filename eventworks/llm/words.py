@@ -92,8 +92,9 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """Hash every word of ``texts``; ``fold_case`` treats A-Z as a-z."""
+def hash_words(texts: pa.Array, fold_case: bool = False, longest: int = 0) -> Words:
+    """Hash every word of ``texts``; ``fold_case`` treats A-Z as a-z. If
+    ``longest`` is given, longer words count as several of that many bytes."""
     data, offsets = buffers(texts)
     size = len(data)
     space = np.ones(size + 1, bool)
@@ -104,6 +105,11 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> Words:
     before = np.concatenate([[True], space[:-2]]) if size else np.zeros(0, bool)
     starts = np.flatnonzero(word & (before | cut[:-1]))
     ends = np.flatnonzero(word & (space[1:] | cut[1:])) + 1
+    if longest:
+        parts = -(-(ends - starts) // longest)
+        place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts = np.repeat(starts, parts) + longest * place
+        ends = np.minimum(starts + longest, np.repeat(ends, parts))
     table = _FOLDED if fold_case else _BYTES
     hashes = span_hashes(lambda lo, hi: table[data[lo:hi]], starts, ends)
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), data, offsets)

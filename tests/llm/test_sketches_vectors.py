@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from eventworks.llm.paragraph_sketch import compare_with_edits, differing, paragraph_digests, with_next
+from eventworks.llm.paragraph_sketch import compare_with_edits, differing, likeness, paragraph_digests, with_next
 from eventworks.llm.pivot_index import link_vectors
 
 
@@ -16,8 +16,10 @@ def test_peeling_recovers_what_differs():
     lines = [f"line {k} of the text" for k in range(900)]
     old = [rnd.sample(lines, rnd.randrange(0, n)) for n in (1, 2, 30, 300, 900)]
     new = [[x for x in t if rnd.random() < 0.8] + rnd.sample(lines, n) for t, n in zip(old, (1, 2, 0, 200, 3))]
-    a, b = (paragraph_digests(pa.array(["\n".join(x) for x in t])) for t in (old, new))
-    digest = dict(zip(lines, (int(paragraph_digests(pa.array([x])).keys[0]) for x in lines)))
+    a, b = (paragraph_digests(pa.array(["\n".join(["title", *x]) for x in t])) for t in (old, new))
+    title = set(paragraph_digests(pa.array(["title"])).keys)
+    after_title = lambda x: set(paragraph_digests(pa.array([f"title\n{x}"])).keys) - title
+    digest = {x: int(key) for x in lines for key, in [after_title(x)]}
     owner, keys, sign = differing(a, b)
     for i in range(5):
         for s, only in ((1, set(old[i]) - set(new[i])), (-1, set(new[i]) - set(old[i]))):
@@ -32,7 +34,14 @@ def test_versions_of_a_table(spark):
     docs = spark.createDataFrame([(*r, "z") for r in rows], "doc_id bigint, text string, n_chars string").repartition(4)
     got = {r.doc_id: r for r in compare_with_edits(docs).collect()}
     assert len(got) == len(rows)
-    units = lambda t: {tuple(w[k : k + 8]) for line in t.split("\n") for w in [line.split()] for k in range(0, len(w), 8)}
+
+    def units(text):
+        found = set()
+        for n, w in enumerate(line.split() for line in text.split("\n") if line.split()):
+            begins = sorted({*range(0, len(w), 8), *((1, 2, 4) if n == 0 else ())})
+            found |= {(a % 8, *w[a:b]) for a, b in zip(begins, [*begins[1:], None]) if a < len(w)}
+        return found
+
     alike = lambda a, b: len(units(a) & units(b)) / len(units(a) | units(b)) if units(a) | units(b) else 1.0
     for i, (doc, text) in enumerate(rows):
         text, after = text or "", rows[i - 1][1] or ""
@@ -46,6 +55,14 @@ def test_versions_of_a_table(spark):
     assert compare_with_edits(docs.limit(0)).count() == 0 and compare_with_edits(docs.limit(1)).count() == 1
 
 
+def test_short_texts_that_share_their_first_half(spark):
+    halves = ["one two", "one two three four", "四" * 20, "http://example.org/a/long/address/without/spaces", "a b c d e f g h i j"]
+    olds, news = ([f"{h}{mark * len(h)}" for h in halves] for mark in ("x", "y"))
+    a, b = (paragraph_digests(pa.array(t)) for t in (olds, news))
+    assert (likeness(a, b) > 0).all() and (likeness(a, b) < 1).all() and (likeness(a, a) == 1).all()
+    assert (likeness(a, paragraph_digests(pa.array(["other words altogether"] * 5))) == 0).all()
+
+
 def test_thousands_of_ranges(spark):
     rows = [(i * 7 - 9000, f"text {i}") for i in range(2500)]
     parts = with_next(spark.createDataFrame(rows, "doc_id bigint, text string"), row_bytes=10).select("doc_id", "_last", F.spark_partition_id().alias("p")).collect()
