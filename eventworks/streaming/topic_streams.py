@@ -8,7 +8,9 @@ one commit; state-shaped outputs are written as batch-id versions.
 
 from __future__ import annotations
 
-import time
+import json
+from functools import reduce
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,42 +132,41 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
                            reset: str = "earliest", stop_after: int | None = None) -> int:
     """Consume ``topic`` in batches of at most ``max_records`` from saved positions.
 
-    State lives under ``root``: ``positions/v=<n>`` is the position table
-    after batch n (``v=0`` holds the group's resume positions) and
-    ``batches/v=<n>`` batch n's records. A batch is written first, then its
-    positions, which are the commit: a restart goes on from the newest
-    positions and replaces a batch that was not committed, so no record is
-    lost or written twice. Partitions that have appeared since the last run
-    start where the group's own commits or ``reset`` say. Returns the number
-    of the last committed batch.
+    State lives under ``root``: ``batches/v=<n>`` holds batch n's records and
+    ``positions/<n>.json`` the positions after it (``0`` those that the group
+    resumes from). Saving the positions is the commit: readers see no batch
+    before it, and a restart goes on from the newest positions and replaces
+    what was not committed, so no record is lost or written twice. Partitions
+    that have appeared since the last run start where the group's own commits
+    or ``reset`` say. Returns the number of the last committed batch.
 
-    Each run divides what is pending into batches in one pass and stores them
-    as folders (``pending/run=<number>``); a batch then reads its own folder
-    only. It takes an equal number of records from every partition, in offset
-    order. Positions have one row per log partition.
+    Each run divides what is pending into batches and writes them in one job;
+    it then commits one batch after the other, which takes one small file
+    each. A batch takes an equal number of records from every partition, in
+    offset order. Positions have one row per log partition.
 
     This loop serves stores without a streaming offset source. On Kafka, the
     same job is a stream with ``startingOffsets`` from the saved positions,
     ``maxOffsetsPerTrigger`` and a checkpoint.
     """
-    pos_root, batch_root = f"{root}/positions", f"{root}/batches"
-    table = lambda: spark.createDataFrame([(*p, start) for p, start in at.items()], POSITION_SCHEMA)
+    batch_root = f"{root}/batches"
     msgs = T.select_topics(msgs, names=[topic])
-    n = runner.latest_version(spark, pos_root)
+    n = _last_batch(spark, root)
     at: dict[tuple[str, int], int] = {}
     if n is not None:
         at = {(r["topic"], r["partition"]): r["start"] for r in positions(spark, root).collect()}
-    unseen = msgs.join(F.broadcast(table()), T.P, "left_anti")
+    known = spark.createDataFrame([(*p, start) for p, start in at.items()], POSITION_SCHEMA)
+    unseen = msgs.join(F.broadcast(known), T.P, "left_anti")
     new = {(r["topic"], r["partition"]): r["start"]
            for r in T.resume_starts(unseen, offsets, group, [topic], reset).collect()}
     at |= new
     if n is None:
         n = 0
-        runner.write_version(table(), pos_root, n)
+        _save_positions(spark, root, n, at)
     elif new:  # saved at once, with an empty batch
         n += 1
         runner.write_version(spark.createDataFrame([], BATCH_SCHEMA), batch_root, n)
-        runner.write_version(table(), pos_root, n)
+        _save_positions(spark, root, n, at)
 
     # With more partitions than records in a batch, partitions take turns.
     turns = -(-len(at) // max_records)
@@ -174,31 +175,55 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
     each = max(1, max_records // max(1, len(at)))
     pending = (msgs.select("topic", "partition", "offset", "value").join(F.broadcast(starts), T.P)
                .where(F.col("offset") >= F.col("start")))
-    planned = position(pending, T.P, "offset", "place").withColumn(
-        "batch", F.floor(F.col("place") / each) * turns + F.col("turn"))
-    plan = f"{root}/pending/run={time.time_ns():020d}"
-    (planned.select("topic", "partition", "offset", "value", "batch").repartition("batch")
-     .write.partitionBy("batch").parquet(plan))
-    folders = (f for f in session.list_children(spark, plan) if f.startswith("batch="))
-    for folder in sorted(folders, key=lambda f: int(f.removeprefix("batch=")))[:stop_after]:
-        batch = spark.read.schema(BATCH_SCHEMA).parquet(f"{plan}/{folder}")
-        runner.write_version(batch, batch_root, n + 1)
-        for r in batch.groupBy(*T.P).agg((F.max("offset") + 1).alias("next")).collect():
-            at[r["topic"], r["partition"]] = r["next"]
-        runner.write_version(table(), pos_root, n + 1)
-        n += 1
+    rounds = [0] * turns  # how often each turn comes until its partitions are read
+    for r in pending.groupBy(*T.P, "turn").agg(F.count(F.lit(1)).alias("n")).collect():
+        rounds[r["turn"]] = max(rounds[r["turn"]], -(-r["n"] // each))
+    last = n + sum(rounds)
+    if last == n:
+        return n
+    planned = position(pending, T.P, "offset", "place").withColumn("round", F.floor(F.col("place") / each))
+    earlier = [F.least(F.lit(k), F.col("round") + (F.col("turn") > t).cast("int")) for t, k in enumerate(rounds)]
+    number = reduce(lambda a, b: a + b, earlier, F.lit(n + 1))
+    (planned.select("topic", "partition", "offset", "value", F.lpad(number.cast("string"), 12, "0").alias("v"))
+     .repartition("v").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("v").parquet(batch_root))
+    ends = (_batches(spark, root, n + 1, last).groupBy("v", *T.P).agg((F.max("offset") + 1).alias("next"))
+            .orderBy("v").toLocalIterator())
+    for v, read in islice(groupby(ends, key=lambda r: r["v"]), stop_after):
+        at |= {(r["topic"], r["partition"]): r["next"] for r in read}
+        _save_positions(spark, root, v, at)
+        n = v
     return n
 
 
+def _batches(spark: SparkSession, root: str, first: int, last: int) -> DataFrame:
+    return (spark.read.schema(f"{BATCH_SCHEMA}, v BIGINT").parquet(f"{root}/batches")
+            .where(F.col("v").between(first, last)))
+
+
+def _last_batch(spark: SparkSession, root: str) -> int | None:
+    names = session.list_children(spark, f"{root}/positions")
+    return max((int(f.removesuffix(".json")) for f in names if f.endswith(".json")), default=None)
+
+
+def _positions_path(root: str, n: int) -> str:
+    return f"{root}/positions/{n:012d}.json"
+
+
+def _save_positions(spark: SparkSession, root: str, n: int, at: dict[tuple[str, int], int]) -> None:
+    lines = [json.dumps({"topic": t, "partition": p, "start": start}) for (t, p), start in at.items()]
+    session.write_once(spark, _positions_path(root, n), "\n".join(lines))
+
+
 def consumed(spark: SparkSession, root: str) -> DataFrame:
     """Records of every committed batch of ``consume_from_positions``."""
-    last = runner.latest_version(spark, f"{root}/positions")
+    last = _last_batch(spark, root)
     if not last:
         return spark.createDataFrame([], BATCH_SCHEMA)
-    paths = [runner.version_path(f"{root}/batches", v) for v in range(1, last + 1)]
-    return spark.read.schema(BATCH_SCHEMA).parquet(*paths)
+    return _batches(spark, root, 1, last).drop("v")
 
 
-def positions(spark: SparkSession, root: str) -> DataFrame:
+def positions(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed positions of ``consume_from_positions``."""
-    return runner.read_latest(spark, f"{root}/positions", POSITION_SCHEMA)
+    last = _last_batch(spark, root)
+    return None if last is None else spark.read.schema(POSITION_SCHEMA).json(_positions_path(root, last))
