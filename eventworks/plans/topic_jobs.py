@@ -360,7 +360,7 @@ def write_lines(events: DataFrame, store_path: str, topic: str, partitions: int)
         F.lit(None).cast("binary").alias("key"),
         FR.utf8(F.col("body")).alias("value"))
     ends = store.end_offsets(existing)
-    out = (recs.join(ends, T.P, "left")
+    out = (recs.join(F.broadcast(ends), T.P, "left")
            .withColumn("offset", F.coalesce(F.col("_end"), F.lit(0)) + F.col("_seq"))
            .withColumn("timestamp", F.current_timestamp()).drop("_seq", "_end"))
     store.append_store(out, store_path)

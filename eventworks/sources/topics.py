@@ -32,7 +32,11 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def end_offsets(existing: DataFrame) -> DataFrame:
-    """Next offset to write per (topic, partition) of existing records."""
+    """Next offset to write per (topic, partition) of existing records.
+
+    One row per log partition: join it as a broadcast, since a shuffle by
+    partition would put a whole log partition into one task.
+    """
     return existing.groupBy(*P).agg((F.max("offset") + 1).alias("_end"))
 
 
@@ -45,7 +49,7 @@ def assign_offsets(records: DataFrame, existing: DataFrame, order: str,
     first new record of a partition gets its end offset (0 when empty).
     """
     ranked = ordering.position(records, P, order, "_pos", width)
-    return (ranked.join(end_offsets(existing), P, "left")
+    return (ranked.join(F.broadcast(end_offsets(existing)), P, "left")
             .withColumn("offset", F.coalesce(F.col("_end"), F.lit(0)) + F.col("_pos"))
             .drop("_pos", "_end"))
 

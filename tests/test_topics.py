@@ -178,6 +178,17 @@ def test_topic_write_spreads_evenly(spark, sf001, scratch):
     assert Counter(bytes(r["value"]).decode("utf-8") for r in out) == bodies
 
 
+def test_lines_are_written_by_the_tasks_that_read_them(spark, scratch):
+    path = os.path.join(scratch, "store")
+    lines = spark.range(0, 4000, 1, 16).selectExpr("string(id) AS body")
+    for _ in range(2):
+        TJ.write_lines(lines, path, "t", 3)
+    files = [f for f in os.listdir(os.path.join(path, "topic=t")) if f.endswith(".parquet")]
+    assert len(files) == 32
+    got = spark.read.parquet(path).groupBy("partition").agg(F.countDistinct("offset"), F.max("offset")).collect()
+    assert sorted(map(tuple, got)) == [(0, 2668, 2667), (1, 2666, 2665), (2, 2666, 2665)]
+
+
 def test_publish_profiles_append_continues(spark, sf001, scratch):
     path = os.path.join(scratch, "store")
     users = spark.read.parquet(f"{sf001}/app_users.parquet")
