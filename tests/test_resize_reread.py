@@ -145,6 +145,19 @@ def test_return_scores_ignore_what_follows(spark, sf001):
     assert {r.uid for r in rows} == set(alone) and all(abs(alone[r.uid] - r.score) < 1e-6 for r in rows)
 
 
+def test_return_scores_read_the_log_once(spark, scratch, monkeypatch):
+    users = [(str(u), [date(2024, 3, 1 + k) for k in range(30) if (u + k) % (2 + u % 5) == 0]) for u in range(60)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    days = spark.createDataFrame(spark.sparkContext.parallelize(users, 2).map(counted), "uid string, days array<date>")
+    monkeypatch.setattr(LJ, "_active_days", lambda *_: days)
+    assert LJ.user_return_scores(spark, "", root=scratch).count() == read.value == 60
+
+
 def test_return_scores_without_a_past(spark):
     days = spark.createDataFrame([("a", [date(2024, 3, 24)])], "uid string, days array<date>")
     model = returning.learn(returning.examples(days, date(2024, 3, 18)))
