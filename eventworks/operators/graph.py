@@ -3,14 +3,18 @@
 Every computation is a join or aggregate over edge lists, partitioned by
 key. None of them groups a user's friends into one list: a popular user's
 links stay spread over tasks, and adaptive execution splits a skewed join
-partition when one key dominates.
+partition when one key dominates. Only ``suggestions`` works on blocks of links.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventworks.operators.ordering import dense_index
+
 
 def edges_of(cells: DataFrame, family: str = "friends") -> DataFrame:
     """Distinct directed links ``(src, dst)`` of one family."""
@@ -86,7 +90,13 @@ def common_friend_counts(edges: DataFrame) -> DataFrame:
                     F.coalesce("common", F.lit(0)).cast("bigint").alias("common")))
 
 
-def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000, checkpoint=None) -> DataFrame:
+#: Links that one task of ``suggestions`` holds, about; and the least number of
+#: groups that users are dealt into.
+BLOCK_LINKS = 8_000_000
+USER_BLOCKS = 24
+
+
+def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 4096, checkpoint=None) -> DataFrame:
     """Top ``top`` friend-of-friend candidates per user by shared friends.
 
     Candidate c for user a: c != a, no link a->c, and links a->b->c for at
@@ -94,71 +104,88 @@ def suggestions(edges: DataFrame, top: int = 10, hub_paths: int = 100_000, check
     code-point order. Exact.
 
     Two-hop paths through a middle user b number in(b) * out(b), which is
-    quadratic for popular users. Middle users with more than ``hub_paths``
-    such paths are hubs and are never expanded per follower:
-
-    - Light paths (middle user not a hub) are joined and counted with a
-      map-side partial count per (a, c).
-    - A light candidate's full score adds the hubs among a's friends that
-      link to c, found by probing (hub, c) links.
-    - Candidates reached only through hubs depend only on a's set of hubs:
-      for each distinct hub set, its reach is ranked once by (hubs linking to
-      c desc, c asc). User a needs only the first ``top`` + |excluded| entries
-      of that ranking (excluded: a, a's friends, a's light candidates), taken
-      by exact position, so the work per user is linear in its own degree.
-
-    The link list and the light candidates are each used several times;
-    Spark reuses their shuffles within the one plan. ``checkpoint`` (for
-    example ``lambda df: df.checkpoint()``) materializes them instead.
+    quadratic for popular users, so they are never made into rows. Users are
+    dealt into blocks, and so are candidates; a task gets all links of its users
+    and all links to its candidates, which is all it needs for exact scores
+    (``best_candidates``), and the best of each block are ranked together.
+    Users with more than ``hub_paths`` paths are searched step by step, and most
+    of their paths are never looked at.
+
+    ``checkpoint`` may replace ``DataFrame.checkpoint``.
     """
-    save = checkpoint or (lambda df: df)
-    e = save(edges.where(F.col("src") != F.col("dst")).select("src", "dst"))
-    ind = e.groupBy(F.col("dst").alias("b")).agg(F.count(F.lit(1)).alias("n_in"))
-    outd = e.groupBy(F.col("src").alias("b")).agg(F.count(F.lit(1)).alias("n_out"))
-    hubs = (ind.join(outd, "b").where(F.col("n_in") * F.col("n_out") > hub_paths)
-            .select("b", F.lit(True).alias("hub")))
-    first = (e.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-             .join(hubs, "b", "left").withColumn("hub", F.coalesce(F.col("hub"), F.lit(False))))
-    second = e.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    known = e.select(F.col("src").alias("a"), F.col("dst").alias("c"))
-
-    light = save(first.where(~F.col("hub")).select("a", "b").join(second, "b")
-                 .where(F.col("a") != F.col("c"))
-                 .groupBy("a", "c").agg(F.count(F.lit(1)).alias("light"))
-                 .join(known, ["a", "c"], "left_anti"))
-    my_hubs = first.where(F.col("hub")).select("a", F.col("b").alias("h"))
-    hub_links = e.select(F.col("src").alias("h"), F.col("dst").alias("c"))
-    via_hubs = (light.select("a", "c").join(my_hubs, "a").join(hub_links, ["h", "c"], "left_semi")
-                .groupBy("a", "c").agg(F.count(F.lit(1)).alias("heavy")))
-    light_scored = (light.join(via_hubs, ["a", "c"], "left")
-                    .select("a", "c", (F.col("light") + F.coalesce(F.col("heavy"), F.lit(0))).alias("score")))
-
-    hub_sets = (my_hubs.groupBy("a").agg(F.sort_array(F.collect_list("h")).alias("hset"))
-                .withColumn("sid", F.sha2(F.to_json("hset"), 256)))
-    set_ids = hub_sets.select("sid", "hset").distinct()
-    user_sets = hub_sets.select("a", "sid")
-    reach = (set_ids.select("sid", F.explode("hset").alias("h"))
-             .join(hub_links, "h").where(F.col("c") != F.col("h"))
-             .groupBy("sid", "c").agg(F.count(F.lit(1)).alias("score")))
-    ranked_reach = reach.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("sid").orderBy(F.desc("score"), F.asc("c"))) - 1)
-    out_deg = e.groupBy(F.col("src").alias("a")).agg(F.count(F.lit(1)).alias("n_friends"))
-    n_light = light.groupBy("a").agg(F.count(F.lit(1)).alias("n_light"))
-    needed = (user_sets.join(out_deg, "a", "left").join(n_light, "a", "left")
-              .select("a", "sid", (F.lit(top + 1) + F.coalesce(F.col("n_friends"), F.lit(0))
-                                   + F.coalesce(F.col("n_light"), F.lit(0))).alias("n")))
-    wanted = needed.select("a", "sid", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("pos"))
-    hub_only = (wanted.join(ranked_reach, ["sid", "pos"]).select("a", "c", "score")
-                .where(F.col("a") != F.col("c"))
-                .join(known, ["a", "c"], "left_anti")
-                .join(light.select("a", "c"), ["a", "c"], "left_anti"))
-
-    scored = light_scored.unionByName(hub_only)
+    save = checkpoint or (lambda df: df.checkpoint(eager=True))
+    e = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    ids = save(dense_index(save(nodes_of(e).orderBy("uid")), "id"))  # in code-point order
+    links = save(e.join(ids.select(F.col("uid").alias("src"), F.col("id").alias("a")), "src")
+                 .join(ids.select(F.col("uid").alias("dst"), F.col("id").alias("b")), "dst").select("a", "b"))
+    n = links.count()
+    theirs, users = 1 + n // BLOCK_LINKS, max(USER_BLOCKS, n // BLOCK_LINKS)
+    every = lambda k: F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+    keys = ["user_block", "block"]
+    first = (links.withColumn("user_block", (F.col("a") % users).cast("int")).withColumn("block", every(theirs))
+             .repartition(2 * users * theirs, *keys))
+    second = (links.withColumn("block", (F.col("b") % theirs).cast("int")).withColumn("user_block", every(users))
+              .repartition(2 * users * theirs, *keys))
+
+    def search(own: pa.Table, to_candidates: pa.Table) -> pa.Table:
+        found = best_candidates(*(t[c].to_numpy() for t in (own, to_candidates) for c in ("a", "b")), top, hub_paths)
+        return pa.table(dict(zip(("a", "c", "score"), found, strict=True)))
+
+    scored = first.groupBy(*keys).cogroup(second.groupBy(*keys)).applyInArrow(search, "a bigint, c bigint, score bigint")
     w = Window.partitionBy("a").orderBy(F.desc("score"), F.asc("c"))
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
-    return ranked.select(
-        F.col("a").alias("row_key"), F.col("c").alias("candidate"),
-        F.col("score").cast("bigint").alias("score"), F.col("rank").cast("int").alias("rank"))
+    return (ranked.join(ids.select(F.col("uid").alias("row_key"), F.col("id").alias("a")), "a")
+            .join(ids.select(F.col("uid").alias("candidate"), F.col("id").alias("c")), "c")
+            .select("row_key", "candidate", "score", F.col("rank").cast("int").alias("rank")))
+
+
+def best_candidates(a: np.ndarray, b: np.ndarray, src: np.ndarray, dst: np.ndarray, top: int,
+                    at_once: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Users, candidates and scores: the ``top`` best of the candidates ``dst``
+    for each user of the links ``a -> b``, over the links ``src -> dst``.
+
+    Candidates are searched in ascending order, in portions that grow. Later
+    ones lose ties, so once ``top`` candidates have a score of s or more, only
+    those with more than s friends in common still count. Each of them is in
+    the list of at least one friend besides the s with the longest lists, in
+    which it only has to be looked up. Users with up to ``at_once`` paths are
+    searched in one portion.
+    """
+    order = np.lexsort((dst, src))
+    src, dst = src[order], dst[order]
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    low, high = np.searchsorted(src, b), np.searchsorted(src, b, "right")
+    users, starts = np.unique(a, return_index=True)
+    out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for user, i, j in zip(users, starts, [*starts[1:], len(a)], strict=True):
+        known = np.append(b[i:j], user)
+        lists = [dst[x:y] for x, y in zip(low[i:j], high[i:j], strict=True) if x < y]
+        step = 128 if sum(map(len, lists)) > at_once else len(dst)
+        best, scores, least = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        while len(lists) > least:
+            lists.sort(key=len)
+            portion = lists
+            if len(lists[-1]) > step:
+                cuts = [int(x.searchsorted(lists[-1][step])) for x in lists]
+                portion = sorted((x[:k] for x, k in zip(lists, cuts, strict=True)), key=len)
+                lists = [x[k:] for x, k in zip(lists, cuts, strict=True) if k < len(x)]
+            else:
+                lists = []
+            step *= 4
+            few = len(portion) - least
+            found, score = np.unique(np.concatenate(portion[:few]), return_counts=True)
+            for longer in portion[few:]:
+                if len(longer):
+                    score += longer[np.minimum(longer.searchsorted(found), len(longer) - 1)] == found
+            keep = score > least
+            keep[keep] = ~np.isin(found[keep], known)
+            best, scores = np.append(best, found[keep]), np.append(scores, score[keep])
+            order = np.lexsort((best, -scores))[:top]
+            best, scores = best[order], scores[order]
+            least = int(scores[-1]) if len(best) == top else 0
+        out.append((np.full(len(best), user), best, scores))
+    return tuple(np.concatenate(x) if x else np.empty(0, np.int64) for x in (zip(*out, strict=True) if out else [()] * 3))
 
 
 def connected_components(edges: DataFrame, checkpoint=None) -> DataFrame:

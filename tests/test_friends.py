@@ -1,5 +1,5 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -165,3 +165,28 @@ def test_suggestions_exact_with_hubs(spark, sf001, hub_paths):
     e = _edges(spark, sf001)
     got = spark_rows(G.suggestions(e, top=10, hub_paths=hub_paths))
     assert got == duck_rows(sf001, FJ.FRIEND_SUGGESTIONS_SQL)
+
+
+@pytest.mark.parametrize("at_once", [0, 50, 10 ** 12])
+def test_best_candidates_of_users_with_popular_friends(at_once):
+    rng = np.random.default_rng(1)
+    for n in (5, 60, 900):
+        ends = np.minimum(rng.pareto(0.6, (2, n * 6)) * 3, n - 1).astype(int)
+        links = sorted({(x, y) for x, y in rng.permutation(n)[ends].T.tolist() if x != y})
+        friends = {}
+        for x, y in links:
+            friends.setdefault(x, set()).add(y)
+        want = set()
+        for x, own in friends.items():
+            common = Counter(c for y in own for c in friends.get(y, ()) if c != x and c not in own)
+            want |= {(x, c, s) for c, s in sorted(common.items(), key=lambda cs: (-cs[1], cs[0]))[:10]}
+        a, b = np.array(links).T
+        got = list(zip(*(v.tolist() for v in G.best_candidates(a, b, a, b, 10, at_once)), strict=True))
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_suggestions_in_several_blocks(spark, sf001, monkeypatch):
+    from tests.oracle import duck_rows, spark_rows
+    monkeypatch.setattr(G, "BLOCK_LINKS", 2000)
+    monkeypatch.setattr(G, "USER_BLOCKS", 3)
+    assert spark_rows(G.suggestions(_edges(spark, sf001))) == duck_rows(sf001, FJ.FRIEND_SUGGESTIONS_SQL)
