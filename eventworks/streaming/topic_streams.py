@@ -9,7 +9,6 @@ one commit; state-shaped outputs are written as batch-id versions.
 from __future__ import annotations
 
 import json
-from functools import reduce
 from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -125,6 +124,8 @@ def read_compacted(spark: SparkSession, root: str) -> DataFrame:
 
 POSITION_SCHEMA = "topic STRING, partition INT, start BIGINT"
 BATCH_SCHEMA = "topic STRING, partition INT, offset BIGINT, value BINARY"
+#: Records that one task numbers at most when batches are planned.
+PLAN_RANGE = 1 << 16
 
 
 def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFrame, group: str,
@@ -142,8 +143,10 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
 
     Each run divides what is pending into batches and writes them in one job;
     it then commits one batch after the other, which takes one small file
-    each. A batch takes an equal number of records from every partition, in
-    offset order. Positions have one row per log partition.
+    each. A batch takes an equal number of records from every partition that has
+    some left, in offset order, and is full unless it is the last: the number of
+    batches follows the records, not the partition with most of them. Positions
+    have one row per log partition.
 
     This loop serves stores without a streaming offset source. On Kafka, the
     same job is a stream with ``startingOffsets`` from the saved positions,
@@ -168,23 +171,17 @@ def consume_from_positions(spark: SparkSession, msgs: DataFrame, offsets: DataFr
         runner.write_version(spark.createDataFrame([], BATCH_SCHEMA), batch_root, n)
         _save_positions(spark, root, n, at)
 
-    # With more partitions than records in a batch, partitions take turns.
-    turns = -(-len(at) // max_records)
-    rows = [(*p, at[p], i // max_records) for i, p in enumerate(sorted(at))]
-    starts = spark.createDataFrame(rows, f"{POSITION_SCHEMA}, turn INT")
-    each = max(1, max_records // max(1, len(at)))
+    starts = spark.createDataFrame([(*p, at[p], i) for i, p in enumerate(sorted(at))], f"{POSITION_SCHEMA}, turn INT")
     pending = (msgs.select("topic", "partition", "offset", "value").join(F.broadcast(starts), T.P)
                .where(F.col("offset") >= F.col("start")))
-    rounds = [0] * turns  # how often each turn comes until its partitions are read
-    for r in pending.groupBy(*T.P, "turn").agg(F.count(F.lit(1)).alias("n")).collect():
-        rounds[r["turn"]] = max(rounds[r["turn"]], -(-r["n"] // each))
-    last = n + sum(rounds)
+    last = n - (-pending.count() // max_records)
     if last == n:
         return n
-    planned = position(pending, T.P, "offset", "place").withColumn("round", F.floor(F.col("place") / each))
-    earlier = [F.least(F.lit(k), F.col("round") + (F.col("turn") > t).cast("int")) for t, k in enumerate(rounds)]
-    number = reduce(lambda a, b: a + b, earlier, F.lit(n + 1))
-    (planned.select("topic", "partition", "offset", "value", F.lpad(number.cast("string"), 12, "0").alias("v"))
+    # Partitions take turns, record by record, and every batch is full but the last.
+    placed = position(pending, T.P, "offset", "place", PLAN_RANGE).withColumn("slot", F.col("place") * len(at) + F.col("turn"))
+    number = F.floor(F.col("nth") / max_records) + n + 1
+    (position(placed, ["topic"], "slot", "nth", PLAN_RANGE)
+     .select("topic", "partition", "offset", "value", F.lpad(number.cast("string"), 12, "0").alias("v"))
      .repartition("v").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("v").parquet(batch_root))
     ends = (_batches(spark, root, n + 1, last).groupBy("v", *T.P).agg((F.max("offset") + 1).alias("next"))
