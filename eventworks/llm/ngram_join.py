@@ -23,6 +23,8 @@ from eventworks.operators.graph import connected_components
 
 COUNT_BITS = 20
 _PARTS = 64
+#: Text whose n-grams a worker holds at a time, about.
+WORK_BYTES = 1 << 20
 
 
 def _grams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", WORK_BYTES):
                 h, bounds = _grams(hash_words(part.column("text"), True), width)
                 sizes, sums, squares, firsts = [], [], [], []
                 for lo, hi in zip(bounds[:-1], bounds[1:]):
@@ -112,7 +114,7 @@ def _sets(docs: DataFrame, width: int, percent: int | None = None) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", WORK_BYTES):
                 h, bounds = _grams(hash_words(part.column("text"), True), width)
                 own = [np.unique(h[lo:hi]) for lo, hi in zip(bounds[:-1], bounds[1:])]
                 if percent is None:

@@ -1,7 +1,12 @@
 """Near copies against a comparison of all pairs."""
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
+
+from eventworks.llm import ngram_join
 from eventworks.llm.ngram_join import near_copies, one_of_each
 
 SCHEMA = "doc_id bigint, text string, n bigint"
@@ -55,3 +60,17 @@ def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_copies(docs).collect()) == [(0, 0), (1, 1), (2, 1), (2, 1)]
     assert sorted(r.n for r in one_of_each(docs).collect()) == [1, 2]
+
+
+def test_work_space_of_sets_does_not_follow_the_batch(monkeypatch):
+    monkeypatch.setattr(ngram_join, "in_arrow", lambda df, function, schema: function)
+    text = " ".join(str(i) for i in range(2000))
+    batch = pa.record_batch({"doc_id": pa.array(range(800), pa.int64()), "text": [text] * 800})
+    docs = SimpleNamespace(select=lambda *columns: None)
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in ngram_join._sets(docs, 5)(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 800 and peak < 40 << 20
