@@ -15,7 +15,7 @@ import eventworks
 from eventworks.session import new_folder
 
 FILTER_BITS = 1 << 23
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 _SENT: set[str] = set()
 _STORED: list[str] = []
 
@@ -34,8 +34,9 @@ def send_package(df: DataFrame) -> None:
 def in_arrow(df: DataFrame, function: Callable, schema: str | T.StructType) -> DataFrame:
     """``mapInArrow`` with a function of this package.
 
-    Sets the session's Arrow batches to 8 MB: with Spark's own limit of 64 MB,
-    batches of long texts take most of a worker's memory.
+    Sets the session's Arrow batches to 2 MB: with Spark's own limit of 64 MB,
+    batches of long texts take most of a worker's memory, and as much again
+    outside the executor's heap.
     """
     send_package(df)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

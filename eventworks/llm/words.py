@@ -13,7 +13,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+#: Bytes that are hashed at once.
+BLOCK = 1 << 16
 _SEED = np.random.RandomState(20240301)
 
 
@@ -143,7 +144,7 @@ def _long_span(values: Callable[[int, int], np.ndarray], lo: int, hi: int) -> np
     return np.uint64(total)
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of text, so
     that work space doesn't follow the batch size. A longer text stands alone."""
     _, offsets = buffers(batch.column(column))

@@ -1,8 +1,12 @@
 """Removal of repeated passages against a lookup of every window."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from eventworks.llm.repeated_spans import remove_repeats
+from eventworks.llm.words import hash_words, slices
 
 
 def expected(rows: list[tuple], window: int) -> dict[int, list[bytes]]:
@@ -57,3 +61,17 @@ def test_rows_that_share_an_id_are_one_place(spark):
     rows = [(1, text), (2, text), (2, other), (3, other), (3, other), (1, text)]
     got = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"), bits=16).collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 0), (1, 0), (2, 0), (2, 25), (3, 40), (3, 40)]
+
+
+def test_hashing_a_batch_takes_little_memory_beside_it():
+    texts = [" ".join(f"w{i * k % 9973}" for i in range(2000)) for k in range(1, 701)]
+    batch = pa.record_batch({"text": texts})
+    tracemalloc.start()
+    try:
+        for part in slices(batch, "text"):
+            hash_words(part.column("text")).ngrams(20)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert batch.nbytes > 7 << 20
+    assert peak < 16 << 20
